@@ -123,3 +123,27 @@ def approx_distinct_expired_visitors(
         .groupBy(F.lower("site_code").alias("site_code"))
         .agg(F.approx_count_distinct("visitor_id", rsd).cast("double").alias("visitors_estimate"))
     )
+
+
+def quarantine_undated_rows(
+    spark: SparkSession, tables_dir: str, rule_id: int = 10, side_table: str | None = None
+) -> DataFrame:
+    """Write rows whose expiration value is missing or undecodable to a side table for review.
+
+    The source table is left as it is; the quarantined rows are read back from
+    the side table, which is a Parquet folder (by default a new folder under
+    the session's checkpoint directory).
+    """
+    from lethe.sources.workspace import new_folder
+
+    ctx = folder_context(spark, tables_dir)
+    r = ctx.policy.rules[rule_id]
+    df = ctx.source.read(r.database, r.table)
+    dc = D.DateColumn.of(df.schema, r.expiration_column, r.date_format)
+    raw = F.col(r.expiration_column)
+    key = df.columns[0]
+    reason = F.when(raw.isNull(), F.lit("null")).when(dc.day().isNull(), F.lit("unparseable"))
+    out = df.select(key, raw.alias(r.expiration_column), reason.alias("reason")).where(F.col("reason").isNotNull())
+    path = side_table or new_folder(spark, f"quarantine-{r.table}")
+    out.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
