@@ -307,14 +307,16 @@ def retire_partitioned(
     changed = [{c: (None if p[c] is None else str(p[c])) for c in pcols} for p in per_part]
     if not changed:
         return before, before, info.location
+    # Changed partitions as a small table: a semi join keeps only their rows (and
+    # lets dynamic partition pruning skip the others) without a huge OR filter.
+    parts = lake.spark.createDataFrame(
+        [tuple(spec[c] for c in pcols) for spec in changed], ", ".join(f"`__p_{c}` string" for c in pcols)
+    )
     cond = None
-    for spec in changed:
-        c = None
-        for col, v in spec.items():
-            e = F.col(col).isNull() if v is None else (F.col(col).cast("string") == F.lit(v))
-            c = e if c is None else (c & e)
-        cond = c if cond is None else (cond | c)
-    kept = flagged.where(cond & ~F.col(REMOVED)).select(*cols)
+    for c in pcols:
+        e = F.col(c).cast("string").eqNullSafe(F.col(f"__p_{c}"))
+        cond = e if cond is None else cond & e
+    kept = flagged.join(parts, cond, "left_semi").where(~F.col(REMOVED)).select(*cols)
     loc = lake.replace_partitions(database, table, kept, changed, run_id)
     return before, before - removed, loc
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import unquote
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -111,7 +112,7 @@ class Lake:
 
     # ------------------------------------------------------------------ reading
     def exists(self, database: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.catalog_db(database))
+        return self.spark.catalog.tableExists(f"`{self.catalog_db(database)}`.`{table}`")
 
     def read(self, database: str, table: str) -> DataFrame:
         if not self.exists(database, table):
@@ -126,7 +127,7 @@ class Lake:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {q}").collect()
         meta = {r.col_name: r.data_type for r in rows}
         props = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {q}").collect()}
-        parts = [c.name for c in self.spark.catalog.listColumns(table, self.catalog_db(database)) if c.isPartition]
+        parts = [c.name for c in self.spark.catalog.listColumns(q) if c.isPartition]
         return TableInfo(q, _norm(meta.get("Location")), meta.get("Provider", ""), parts, props)
 
     def storage(self, database: str, table: str) -> str:
@@ -312,62 +313,87 @@ class Lake:
         """Rewrite only ``changed`` partitions from ``kept``, repoint them, drop emptied ones.
 
         ``changed`` lists partition specs (column -> value as text) that lost
-        rows; ``kept`` holds the kept rows of those partitions.
+        rows; ``kept`` holds the kept rows of those partitions. Catalog changes
+        are batched: one statement drops every changed partition and one adds
+        back those that still hold rows, at their new location.
         """
         info = self.info(database, table)
         cols = info.partition_columns
         loc = f"{self.table_dir(database, table)}/gen-{run_id or uuid.uuid4().hex[:12]}"
         self._writer(kept, info.storage, cols).mode("overwrite").save(loc)
+        written = self.spark.read.format(self.format_name(info.storage)).load(loc)
         present = {
-            tuple(str(r[c]) if r[c] is not None else None for c in cols)
-            for r in kept.select(*cols).distinct().collect()
+            tuple(None if r[c] is None else str(r[c]) for c in cols) for r in written.select(*cols).distinct().collect()
         }
+        old = self._partition_dirs(database, table, changed)
         q = self.qualified(database, table)
-        undo = []
-        for spec in changed:
-            key = tuple(spec[c] for c in cols)
-            part = ", ".join(f"`{c}`={_sql_str(spec[c])}" for c in cols)
-            old = self._partition_location(q, part)
-            if key in present:
-                sub = "/".join(f"{c}={escape_partition_value(spec[c])}" for c in cols)
-                self.spark.sql(f"ALTER TABLE {q} PARTITION ({part}) SET LOCATION {_sql_str(loc + '/' + sub)}")
-                undo.append({"spec": spec, "location": old, "action": "repointed"})
-            else:
-                self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS PARTITION ({part})")
-                undo.append({"spec": spec, "location": old, "action": "dropped"})
-        gens = info.generations + [loc]
+        specs = [tuple(spec[c] for c in cols) for spec in changed]
+        self._drop_partitions(q, cols, specs)
+        refill = [(k, loc + "/" + "/".join(f"{c}={escape_partition_value(v)}" for c, v in zip(cols, k))) for k in specs if k in present]
+        self._add_partitions(q, cols, refill)
+        undo = [(json.dumps(dict(zip(cols, k))), old.get(k), "repointed" if k in present else "dropped") for k in specs]
         undo_path = f"{self.state_dir()}/partition_undo/{self.catalog_db(database)}.{table}/{run_id or 'manual'}"
-        self.spark.createDataFrame(
-            [(json.dumps(u["spec"]), u["location"], u["action"]) for u in undo],
-            "spec string, location string, action string",
-        ).coalesce(1).write.mode("overwrite").json(undo_path)
+        self.spark.createDataFrame(undo, "spec string, location string, action string").coalesce(1).write.mode(
+            "overwrite"
+        ).json(undo_path)
+        gens = info.generations + [loc]
         self._set_props(
             database, table, {P_LAST_RUN: run_id, P_GENERATIONS: json.dumps(gens), P_PARTITION_UNDO: undo_path}
         )
         self.spark.catalog.refreshTable(q)
         return loc
 
-    def _partition_location(self, q: str, part: str) -> str | None:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {q} PARTITION ({part})").collect()
-        for r in rows:
-            if r.col_name == "Location":
-                return _norm(r.data_type)
-        return None
+    def _partition_dirs(self, database: str, table: str, changed: list[dict]) -> dict[tuple, str]:
+        """Current directory of each changed partition, from the table's file listing."""
+        cols = self.info(database, table).partition_columns
+        df = self.read(database, table)
+        if len(cols) == 1:
+            df = df.where(F.col(cols[0]).cast("string").isin([s[cols[0]] for s in changed]))
+        out: dict[tuple, str] = {}
+        for f in df.inputFiles():
+            d = _norm(f.rsplit("/", 1)[0])
+            parts = d.split("/")[-len(cols):]
+            vals = []
+            for c, p in zip(cols, parts):
+                name, _, v = p.partition("=")
+                vals.append(unquote(v) if name == c else None)
+            out[tuple(vals)] = d
+        return out
+
+    def _drop_partitions(self, q: str, cols: list[str], specs: list[tuple]) -> None:
+        for i in range(0, len(specs), 500):
+            body = ", ".join(
+                "PARTITION (" + ", ".join(f"`{c}`={_sql_str(v)}" for c, v in zip(cols, k)) + ")" for k in specs[i : i + 500]
+            )
+            if body:
+                self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS {body}")
+
+    def _add_partitions(self, q: str, cols: list[str], specs: list[tuple[tuple, str]]) -> None:
+        for i in range(0, len(specs), 500):
+            body = " ".join(
+                "PARTITION (" + ", ".join(f"`{c}`={_sql_str(v)}" for c, v in zip(cols, k)) + f") LOCATION {_sql_str(l)}"
+                for k, l in specs[i : i + 500]
+            )
+            if body:
+                self.spark.sql(f"ALTER TABLE {q} ADD IF NOT EXISTS {body}")
 
     def _undo_partitions(self, database: str, table: str, info: TableInfo) -> tuple[bool, str | None]:
         path = info.properties.get(P_PARTITION_UNDO)
         if not path:
             return False, "no previous generation recorded"
         q = self.qualified(database, table)
-        for r in self.spark.read.json(path).collect():
+        cols = info.partition_columns
+        rows = self.spark.read.json(path).collect()
+        specs, back = [], []
+        for r in rows:
             spec = json.loads(r.spec)
-            part = ", ".join(f"`{c}`={_sql_str(v)}" for c, v in spec.items())
             if r.location is None or not self.location_exists(r.location, info.storage):
                 return False, f"previous partition location {r.location} no longer exists"
-            if r.action == "dropped":
-                self.spark.sql(f"ALTER TABLE {q} ADD IF NOT EXISTS PARTITION ({part}) LOCATION {_sql_str(r.location)}")
-            else:
-                self.spark.sql(f"ALTER TABLE {q} PARTITION ({part}) SET LOCATION {_sql_str(r.location)}")
+            k = tuple(spec[c] for c in cols)
+            specs.append(k)
+            back.append((k, r.location))
+        self._drop_partitions(q, cols, specs)
+        self._add_partitions(q, cols, back)
         self._unset_props(database, table, [P_PARTITION_UNDO])
         self._set_props(database, table, {P_LAST_RUN: "undo"})
         self.spark.catalog.refreshTable(q)
