@@ -1,5 +1,6 @@
 """Jobs compared with their reference SQL (DuckDB) on the sf0.01 tables."""
 
+import datetime as dt
 import math
 
 import duckdb
@@ -42,32 +43,27 @@ def _duck(sf_dir, sql, cols):
 
 
 def _norm(v):
+    """Plain Python value for comparison: NaN/NaT to None, pandas and numpy scalars unwrapped."""
     if v is None:
         return None
-    if hasattr(v, "to_pydatetime"):
-        v = v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        v = v.replace(tzinfo=None)
-    if hasattr(v, "date") and type(v).__name__ == "datetime" and cols_is_date(v):
-        pass
     if isinstance(v, float) and math.isnan(v):
         return None
-    try:
-        import pandas as pd
-
-        if v is pd.NaT or (not isinstance(v, (str, bytes, list, dict)) and pd.isna(v)):
-            return None
-    except (TypeError, ValueError):
-        pass
+    if type(v).__name__ in ("NaTType", "NAType"):
+        return None
     if type(v).__name__ == "Timestamp":
-        return v.to_pydatetime()
-    if hasattr(v, "item"):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return v.item()
     return v
 
 
-def cols_is_date(v):
-    return False
+def _like(want_row, got_row):
+    """DuckDB returns DATE columns as datetimes through pandas; compare them as dates."""
+    return tuple(
+        w.date() if isinstance(w, dt.datetime) and type(g) is dt.date else w for w, g in zip(want_row, got_row)
+    )
 
 
 @pytest.mark.parametrize("job,sql,cols", CASES, ids=[c[0].__name__ for c in CASES])
@@ -75,7 +71,8 @@ def test_matches_reference_sql(spark, data_dir, job, sql, cols):
     sf = f"{data_dir}/sf0.01"
     got = sorted(tuple(_norm(v) for v in r) for r in job(spark, sf).select(*cols).collect())
     want = _duck(sf, sql, cols)
-    want = [tuple(x.date() if type(x).__name__ == "datetime" and type(g).__name__ == "date" else x for x, g in zip(w, got[0])) for w in want] if got else want
+    if got:
+        want = sorted(_like(w, got[0]) for w in want)
     assert got == want
 
 
