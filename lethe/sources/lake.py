@@ -411,6 +411,8 @@ class Lake:
         pk = info.primary_key
         if not pk:
             raise ValueError(f"{info.name} has no declared primary key")
+        if info.provider.lower() not in _FILE_PROVIDERS:
+            return self._merge_delete(database, table, keys.select(*pk).distinct(), pk, run_id)
         before, after = Observation("before"), Observation("after")
         current = self.read(database, table).observe(before, F.count(F.lit(1)).alias("n"))
         kept = current.join(keys.select(*pk).distinct(), pk, "left_anti").select(*current.columns)
@@ -420,6 +422,25 @@ class Lake:
         self.spark.catalog.refreshTable(self.qualified(database, table))
         return int(before.get["n"]), int(after.get["n"])
 
+    def _merge_delete(self, database: str, table: str, keys: DataFrame, pk: list[str], run_id: str) -> tuple[int, int]:
+        """Row-level delete for catalogs whose tables support ``MERGE`` (for example Delta or Iceberg)."""
+        q = self.qualified(database, table)
+        view = f"lethe_delete_keys_{uuid.uuid4().hex[:8]}"
+        keys.createOrReplaceTempView(view)
+        try:
+            before = self.read(database, table).count()
+            on = " AND ".join(f"t.`{c}` = k.`{c}`" for c in pk)
+            self.spark.sql(f"MERGE INTO {q} t USING {view} k ON {on} WHEN MATCHED THEN DELETE")
+            self.spark.catalog.refreshTable(q)
+            after = self.read(database, table).count()
+        finally:
+            self.spark.catalog.dropTempView(view)
+        self._set_props(database, table, {P_LAST_RUN: run_id})
+        return before, after
+
+
+# Providers of plain file tables, which do not support row-level deletes.
+_FILE_PROVIDERS = ("parquet", "avro", AVRO_CLASS.lower(), "orc", "csv", "json", "text")
 
 _AVRO: dict[int, str] = {}
 
