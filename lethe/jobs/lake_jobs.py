@@ -85,16 +85,26 @@ def retire_with_hold(lake: Lake, policy: Policy, rule_ids=(13, 21, 22), as_of=RE
 
 
 def orphans_after_retire(lake: Lake, policy: Policy, rule_ids=(13, 21, 22), as_of=REPORT_DATE) -> DataFrame:
-    """After a run with a held child: its rows whose parent row is gone, and why."""
-    before = lake.read("lake", "visitors").select("visitor_id").checkpoint()
-    runs.run_policy(lake, policy.subset(rule_ids), as_of)
-    after = lake.read("lake", "visitors").select("visitor_id")
-    traits = lake.read("lake", "visitor_traits").select("trait_id", "visitor_id")
-    orphans = traits.join(after, "visitor_id", "left_anti")
+    """After a run with a held child: child rows whose parent row is gone, and why.
+
+    The child and parent tables and the link column come from the child rule
+    of ``rule_ids``; cause is 'retired' when the parent row existed before the
+    run and 'dangling' when it never existed.
+    """
+    sub = policy.subset(rule_ids)
+    child = next(r for r in sub.rules.values() if r.kind == "child")
+    parent = sub.rules[child.parent_rule_id]
+    pkey, ckey = child.join_parent[0], child.join_self[0]
+    before = lake.read(parent.database, parent.table).select(F.col(pkey).alias("__k")).distinct().checkpoint()
+    runs.run_policy(lake, sub, as_of)
+    after = lake.read(parent.database, parent.table).select(F.col(pkey).alias("__k")).distinct()
+    rows = lake.read(child.database, child.table)
+    row_key = rows.columns[0]
+    orphans = rows.select(row_key, ckey).join(after, F.col(ckey) == F.col("__k"), "left_anti")
     existed = before.withColumn("__existed", F.lit(True))
-    return orphans.join(existed, "visitor_id", "left").select(
-        "trait_id",
-        "visitor_id",
+    return orphans.join(existed, F.col(ckey) == F.col("__k"), "left").select(
+        row_key,
+        ckey,
         F.when(F.col("__existed"), F.lit("retired")).otherwise(F.lit("dangling")).alias("cause"),
     )
 

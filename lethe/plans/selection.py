@@ -138,24 +138,3 @@ class Selector:
         if table_name in self.protected_tables():
             removed = F.lit(False)
         return df.withColumn(REMOVED, removed), cols
-
-    def table_selected_filter(self, table_name: str) -> DataFrame | None:
-        """Removed rows of a table in filter form when no rule needs a join, else None."""
-        rids = self.tables()[table_name]
-        if any(self.rule(r).kind == "child" and not self.suppressed(r) for r in rids):
-            return None
-        df = self.frame(rids[0])
-        conds = []
-        for rid in rids:
-            r = self.rule(rid)
-            if self.suppressed(rid):
-                continue
-            if r.kind == "dated":
-                conds.append(self.date_column(rid, df).before(self.cutoff(rid)))
-            else:
-                hit = predicate_hit(r.filters)
-                if hit is not None:
-                    conds.append(hit)
-        if not conds:
-            return df.where(F.lit(False))
-        return df.where(reduce(lambda a, b: a | b, conds))
