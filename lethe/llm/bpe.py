@@ -183,16 +183,18 @@ def load(path: str) -> Bpe:
     return Bpe(path)
 
 
-def chunks(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts as lists of about CHUNK_CHARS characters; nulls become empty texts."""
-    some, size = [], 0
-    for text in texts:
-        some.append(text.as_py() or "")
-        size += len(some[-1])
-        if size >= CHUNK_CHARS:
+def chunks(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
+    """All batches' texts as lists of about CHUNK_CHARS characters; nulls become empty texts."""
+    for texts in batches:
+        some, size = [], 0
+        for text in texts:
+            some.append(text.as_py() or "")
+            size += len(some[-1])
+            if size >= CHUNK_CHARS:
+                yield some
+                some, size = [], 0
+        if some:
             yield some
-            some, size = [], 0
-    yield some  # an empty list changes nothing
 
 
 def count(text: Column, path: str) -> Column:
@@ -201,8 +203,8 @@ def count(text: Column, path: str) -> Column:
     @F.arrow_udf("bigint")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = load(path)
-        for texts in batches:
-            yield pa.array(np.concatenate([bpe.count(some) for some in chunks(texts)]), pa.int64())
+        for some in chunks(batches):
+            yield pa.array(bpe.count(some), pa.int64())
 
     return counts(text)
 
@@ -213,12 +215,25 @@ def encode(text: Column, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = load(path)
-        for texts in batches:
-            yield pa.concat_arrays([pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat)) for flat, offsets in map(bpe.encode, chunks(texts))])
+        for flat, offsets in map(bpe.encode, chunks(batches)):
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
 
     return ids(text)
 
 
+def encode_and_decode(text: Column, path: str) -> Column:
+    """struct<ids: array<int>, text: string>: the text's token ids, and the text decoded from them."""
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = load(path)
+        for flat, offsets in map(bpe.encode, chunks(batches)):
+            decoded = pa.array([bpe.decode(flat[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.string())
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat)), decoded], ["ids", "text"])
+
+    return both(text)
+
+
 def decode(ids: Column, path: str) -> Column:
     """The text that an array of token ids stands for."""
 

@@ -34,10 +34,9 @@ def remainder(key: str, n: int) -> Column:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = tokenizer("word_bpe_49k.json")
-    ids = table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    text = ids.select("*", bpe.decode(F.col("ids"), path).alias("decoded"))
-    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return text.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), digest(listed).alias("ids_sha256"), digest(F.col("decoded")).alias("decoded_sha256"))
+    coded = table(spark, folder, "documents").select("doc_id", bpe.encode_and_decode(F.col("text"), path).alias("coded"))
+    listed = F.array_join(F.col("coded.ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"), digest(listed).alias("ids_sha256"), digest(F.col("coded.text")).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
