@@ -134,12 +134,9 @@ def identify(text: Column, net: ByteNet) -> Column:
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            means = [np.zeros((0, len(net.languages)))]
-            for some in chunks(texts):
-                windows, counts = windows_of(some)
-                means.append(np.add.reduceat(net.probabilities(windows), np.cumsum(counts) - counts) / counts[:, None])
-            mean = np.concatenate(means)
+        for texts in chunks(batches):
+            windows, counts = windows_of(texts)
+            mean = np.add.reduceat(net.probabilities(windows), np.cumsum(counts) - counts) / counts[:, None]
             names = pa.array(np.array(net.languages, object)[mean.argmax(1)], pa.string())
             yield pa.StructArray.from_arrays([names, pa.array(mean.max(1), pa.float64())], ["lang", "score"])
 

@@ -67,20 +67,17 @@ def bands(signature: np.ndarray) -> np.ndarray:
 @F.arrow_udf(ArrayType(LongType()))
 def band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The keys of a text's buckets; none for a text without words."""
-    for texts in batches:
-        lists = []
-        for some in chunks(texts):
-            hashes, offsets = shingle_hashes(some)
-            full = np.diff(offsets) > 0
-            keys = bands(signatures(hashes, offsets))[full]
-            lists.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(full * BANDS)), pa.int32()), pa.array(keys.ravel())))
-        yield pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int64()))
+    for texts in chunks(batches):
+        hashes, offsets = shingle_hashes(texts)
+        full = np.diff(offsets) > 0
+        keys = bands(signatures(hashes, offsets))[full]
+        yield pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(full * BANDS)), pa.int32()), pa.array(keys.ravel()))
 
 
 @F.arrow_udf(BinaryType())
 def shingle_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """A text's distinct shingle hashes, cut to 32 bits, in order."""
-    for texts in batches:
+    for texts in chunks(batches):
         yield pa.array([np.unique((x >> np.uint64(32)).astype("<u4")).tobytes() for x in shingle_sets(texts)], pa.binary())
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lethe.llm.samples import passages, sampled
+from lethe.llm.shingles import chunks
 
 #: Bytes compressed at once: a longer piece would resemble itself more than any dictionary.
 PIECE = 400
@@ -105,7 +106,7 @@ def score(text: Column, model: Model) -> Column:
 
     @F.arrow_udf("double")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in chunks(batches):
             yield pa.array(model.score(np.array([difference(t.as_py(), model.good, model.bad) for t in texts], float)), pa.float64())
 
     return scores(text)

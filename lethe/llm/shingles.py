@@ -81,19 +81,19 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mixed(total), offsets
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Slices of the texts of about CHUNK_BYTES each; a longer text is a slice of its own."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(texts):
-        done = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, done + CHUNK_BYTES, "right")))
-        yield texts.slice(start, end - start)
-        start = end
+def chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """All batches' texts in slices of about CHUNK_BYTES each; a longer text is a slice of its own."""
+    for texts in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(texts):
+            done = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, done + CHUNK_BYTES, "right")))
+            yield texts.slice(start, end - start)
+            start = end
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The hashes of each text's shingles, in order of place, repeats included."""
-    for some in chunks(texts):
-        hashes, offsets = shingle_hashes(some)
-        yield from (hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:]))
+    hashes, offsets = shingle_hashes(texts)
+    return (hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:]))

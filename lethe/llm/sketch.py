@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lethe.llm.shingles import shingle_sets
+from lethe.llm.shingles import chunks, shingle_sets
 
 #: Part of the hash range whose hashes are kept.
 FRACTION = 1 / 8
@@ -75,7 +75,7 @@ def fingerprint(text: Column, fraction: float = FRACTION) -> Column:
 
     @F.arrow_udf("string")
     def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in chunks(batches):
             yield pa.array([sketch(hashes, fraction) for hashes in shingle_sets(texts)], pa.string())
 
     return sketches(text)
