@@ -5,17 +5,17 @@ cells' token weights to each label's target shares in turn until all fit; no cel
 so a share that the corpus can't fill comes as near as it can. A document then stays with the probability that its cell's
 weight has of its tokens.
 
-Cells are a table like any other: each round aggregates it by one label after the other, and the rounds' results are
-checkpointed. The draw depends on the document's key and the seed alone, so a task that runs again draws the same.
+Cells are a table like any other: each round sums it by one label after the other, and every few rounds the weights
+are checkpointed. The draw depends on the document's key and the seed alone, so a task that runs again draws the same.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rounds at most, and the largest relative change of a cell's weight that counts as settled.
-ROUNDS, SETTLED = 12, 0.01
+#: Rounds at most, rounds between checkpoints, and the relative change of a cell's weight that counts as settled.
+ROUNDS, TOGETHER, SETTLED = 12, 3, 0.01
 #: Up to so many cells go to the documents; with more, documents and cells are shuffled to each other.
 BROADCAST_CELLS = 20_000
 
@@ -32,24 +32,23 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], part: float) -> DataFr
     get weight 0. Labels may be null; null is a value like others.
     """
     total = (cells.agg(F.sum("tokens")).first()[0] or 0.0) * part
-    goals = {}
+    weighted = cells.withColumn("weight", F.col("tokens") * part)
     for label, target in targets.items():
         shares = target.agg(F.sum("share")).first()[0] or 1.0
-        goals[label] = target.select(label, (F.col("share") * total / shares).alias("goal")).checkpoint()
-    weighted = cells.withColumn("weight", F.col("tokens") * part).checkpoint()
-    for _ in range(ROUNDS):
-        before = F.col("weight").alias("before")
-        raked = weighted.select("*", before)
-        for label, goal in goals.items():
-            sums = raked.groupBy(label).agg(F.sum("weight").alias("sum")).withColumnRenamed(label, "value")
-            factors = sums.join(goal, F.col("value").eqNullSafe(F.col(label)), "left").select("value", F.coalesce(F.try_divide("goal", "sum"), F.lit(0.0)).alias("factor"))
-            raked = raked.join(factors, F.col(label).eqNullSafe(F.col("value"))).withColumn("weight", F.least(F.col("weight") * F.col("factor"), "tokens")).drop("value", "factor")
-        raked = raked.checkpoint()
-        change = raked.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.greatest("before", F.lit(1.0)))).first()[0]
-        weighted = raked.drop("before")
+        goal = target.select(F.col(label).alias("value"), (F.col("share") * total / shares).alias(f"goal {label}"))
+        weighted = weighted.join(goal, F.col(label).eqNullSafe(F.col("value")), "left").drop("value")
+    weighted = weighted.checkpoint()
+    for _ in range(ROUNDS // TOGETHER):
+        for _ in range(TOGETHER):
+            weighted = weighted.withColumn("before", F.col("weight"))
+            for label in targets:
+                factor = F.try_divide(F.col(f"goal {label}"), F.sum("weight").over(Window.partitionBy(label)))
+                weighted = weighted.withColumn("weight", F.least(F.col("weight") * F.coalesce(factor, F.lit(0.0)), "tokens"))
+        weighted = weighted.checkpoint()
+        change = weighted.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.greatest("before", F.lit(1.0)))).first()[0]
         if change is None or change < SETTLED:
             break
-    return weighted
+    return weighted.select(*cells.columns, "weight")
 
 
 def mix(documents: DataFrame, key: Column, tokens: Column, labels: dict[str, Column], power: float = 0.5, part: float = 0.5, seed: int = 0) -> DataFrame:
