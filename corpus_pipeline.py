@@ -17,8 +17,7 @@ from lethe.sources.workspace import checkpoint_root, new_folder
 def identify_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Sets `lang` to the language found in the text; documents without letters go."""
     net = language.learn(documents, "text", "lang")
-    found = documents.withColumn("lang", language.identify(F.col("text"), net)["lang"])
-    return found.where(F.col("lang") != language.UNKNOWN)
+    return documents.where(language.has_letters(F.col("text"))).withColumn("lang", language.identify(F.col("text"), net)["lang"])
 
 
 def drop_shared_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 #: Characters encoded at once; bounds a task's memory whatever the batch holds.
 CHUNK_CHARS = 1_000_000
 #: Distinct words whose tokens a worker remembers before it starts afresh.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 #: Most text holds only ASCII and Latin letters whose lower case is one Latin letter too. None of them changes under
 #: NFC, and the plain `re` module, which is faster, can tell their kinds.

@@ -129,6 +129,10 @@ def learn(documents: DataFrame, text: str, language: str) -> ByteNet:
     return train(passages(sampled(documents.select(text, language), language, PASSAGES), text, language, WINDOW))
 
 
+def has_letters(text: Column) -> Column:
+    return F.coalesce(F.rlike(text, F.lit(r"\p{L}")), F.lit(False))
+
+
 def identify(text: Column, net: ByteNet) -> Column:
     """struct<lang: string, score: double>: the most probable language of the whole text, and its probability."""
 
@@ -142,4 +146,4 @@ def identify(text: Column, net: ByteNet) -> Column:
 
     found = predict(text)
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-    return F.when(F.coalesce(F.rlike(text, F.lit(r"\p{L}")), F.lit(False)), found).otherwise(unknown)
+    return F.when(has_letters(text), found).otherwise(unknown)
