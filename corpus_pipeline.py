@@ -14,34 +14,46 @@ from lethe.llm.queries import form, table, tokenizer
 from lethe.sources.workspace import checkpoint_root, new_folder
 
 
+#: Rows that go to a Python worker at once. Documents are long; Spark's own number is meant for short rows.
+ROWS = 1000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Names the checkpoint folder and keeps batches for Python workers small."""
+    checkpoint_root(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS)
+
+
 def identify_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Sets `lang` to the language found in the text; documents without letters go."""
+    prepare(spark)
     net = language.learn(documents, "text", "lang")
     return documents.where(language.has_letters(F.col("text"))).withColumn("lang", language.identify(F.col("text"), net)["lang"])
 
 
 def drop_shared_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keeps lines that ten or more documents share in the first of them only; documents left without text go."""
-    checkpoint_root(spark)
+    prepare(spark)
     kept = lines.without_shared_lines(documents, "text", "doc_id", min_documents=10, keep_first=True)
     return kept.where(F.trim("text") != "").withColumn("n_chars", F.char_length("text").cast("bigint")).select(*documents.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each class of near duplicates."""
-    checkpoint_root(spark)
+    prepare(spark)
     return near_duplicates.one_of_each(documents, "doc_id", "text")
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Draws about half the corpus, with sources, languages and forms evened out."""
-    checkpoint_root(spark)
+    prepare(spark)
     labels = {"source": F.col("source"), "lang": F.col("lang"), "form": form(F.col("text"))}
     return mixing.mix(documents, F.col("doc_id"), F.octet_length("text") / 4, labels).where("mix.kept").select(*documents.columns)
 
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Adds every text's token ids."""
+    prepare(spark)
     return documents.withColumn("ids", bpe.encode(F.col("text"), tokenizer("word_bpe_49k.json")))
 
 

@@ -43,16 +43,17 @@ class Filters:
     """Bloom filters of keys seen at least once and at least twice."""
 
     def __init__(self):
-        self.once, self.twice = np.zeros(BITS, bool), np.zeros(BITS, bool)
+        self.seen = np.zeros(BITS, np.uint8)  # 1: in the first filter, 2: in both
 
     def add(self, hashes: np.ndarray) -> None:
         values, counts = np.unique(hashes, return_counts=True)
         bits = places(values)
-        self.twice[bits[(counts > 1) | self.once[bits].all(1)]] = True
-        self.once[bits] = True
+        again = bits[(counts > 1) | self.seen[bits].all(1)]
+        self.seen[bits] = np.maximum(self.seen[bits], 1)
+        self.seen[again] = 2
 
     def parts(self) -> Iterator[tuple[int, bytes, bytes]]:
-        once, twice = np.packbits(self.once), np.packbits(self.twice)
+        once, twice = np.packbits(self.seen > 0), np.packbits(self.seen > 1)
         for i in range(0, len(once), PART):
             if once[i : i + PART].any():
                 yield i // PART, once[i : i + PART].tobytes(), twice[i : i + PART].tobytes()

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 WORDS = 5
 #: Bytes of text hashed at once; bounds a task's memory whatever the batch holds.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _RANDOM = np.random.default_rng(20_240_229)
 _BYTE_VALUES = _RANDOM.integers(0, 2**64, 256, np.uint64)
