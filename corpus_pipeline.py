@@ -6,7 +6,7 @@ Every stage reads what the one before it wrote. Run all with run(spark, folder),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.llm import bpe, language, lines, mixing, near_duplicates
@@ -24,6 +24,10 @@ def prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS)
 
 
+def own(documents: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in documents.columns]
+
+
 def identify_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Sets `lang` to the language found in the text; documents without letters go."""
     prepare(spark)
@@ -35,7 +39,7 @@ def drop_shared_lines(spark: SparkSession, documents: DataFrame, folder: str) ->
     """Keeps lines that ten or more documents share in the first of them only; documents left without text go."""
     prepare(spark)
     kept = lines.without_shared_lines(documents, "text", "doc_id", min_documents=10, keep_first=True)
-    return kept.where(F.trim("text") != "").withColumn("n_chars", F.char_length("text").cast("bigint")).select(*documents.columns)
+    return kept.where(F.trim("text") != "").withColumn("n_chars", F.char_length("text").cast("bigint")).select(*own(documents))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +52,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
     """Draws about half the corpus, with sources, languages and forms evened out."""
     prepare(spark)
     labels = {"source": F.col("source"), "lang": F.col("lang"), "form": form(F.col("text"))}
-    return mixing.mix(documents, F.col("doc_id"), F.octet_length("text") / 4, labels).where("mix.kept").select(*documents.columns)
+    return mixing.mix(documents, F.col("doc_id"), F.octet_length("text") / 4, labels).where("mix.kept").select(*own(documents))
 
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -154,6 +154,6 @@ def one_of_each(documents: DataFrame, key: str, text: str, similarity: float = S
     Documents with a null key all stay, as do those with a null or empty text. Rows that repeat a key stay once.
     """
     found = classes(documents.where(F.col(key).isNotNull()), key, text, similarity)
-    dropped = found.where(F.col("class_id") != F.col(key)).select(key).distinct()
-    rest = documents.join(dropped, key, "left_anti").select(*documents.columns)
+    dropped = found.where(F.col("class_id") != F.col(key)).select(F.col(key).alias("a dropped key")).distinct()
+    rest = documents.join(dropped, F.col(key) == F.col("a dropped key"), "left_anti")
     return rest.where(F.col(key).isNotNull()).dropDuplicates([key]).union(rest.where(F.col(key).isNull()))
