@@ -6,6 +6,9 @@ database names are resolved through the lake's database mapping.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +63,9 @@ def purge_previous_generation(lake: Lake, policy: Policy, removed: dict[str, Dat
                 break
             gen = lake.spark.read.format(lake.format_name(info.storage)).load(g)
             gen_c, _ = comparable(gen.select(*removed[table].columns))
-            stored += gen_c.join(gone.distinct(), gen_c.columns, "left_semi").count()
+            lost = gone.distinct().select(*[F.col(c).alias(f"lost {c}") for c in gone.columns])
+            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"lost {c}")) for c in gone.columns])
+            stored += gen_c.join(lost, same, "left_semi").count()
         out.append((table, live_count, stored))
     return lake.spark.createDataFrame(out, "table_name string, live_count bigint, removed_rows_stored bigint")
 

@@ -195,6 +195,8 @@ class Policy:
         own: dict[int, list[str]] = {}
         for rid, r in self.rules.items():
             probs: list[str] = []
+            if rid in {self.rules[a].parent_rule_id for a in [rid, *self.ancestors(rid)]}:
+                probs.append("parent_cycle")
             if r.storage not in STORAGE_TYPES:
                 probs.append("unknown_storage")
             schema = schema_of(r)

@@ -23,6 +23,7 @@ folders under the lake's state folder.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -31,8 +32,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lethe.functions.dates import to_date
-from lethe.operators.select import has_rows
-from lethe.plans.policy import Policy
+from lethe.operators.select import has_rows, predicate_flag
+from lethe.plans.policy import Policy, Rule
 from lethe.plans.selection import REMOVED, Selector
 from lethe.sources.lake import FILE_STORAGE, P_LAST_RUN, Lake
 
@@ -184,12 +185,20 @@ def run_policy(
     """
     spark = lake.spark
     as_of = to_date(as_of)
+    if not dry_run:
+        for r in {(r.database, r.table) for r in policy.rules.values()}:
+            if lake.exists(*r):
+                lake.recover(*r)
     problems = policy.problems(lake)
+    for rid in policy.valid_ids(problems):
+        rule = policy.rules[rid]
+        if rule.kind == "predicate" and (error := _filter_error(lake, rule)):
+            problems[rid] = [error]
     valid = policy.valid_ids(problems)
     fingerprint = run_fingerprint(lake, policy)
     kind = "dry_run" if dry_run else "retire"
 
-    run_id, resumed, done_tables = (f"dry-{fingerprint}", False, set()) if dry_run else _resume_or_new(
+    run_id, resumed, done_tables = (f"dry-{fingerprint}-{uuid.uuid4().hex[:8]}", False, set()) if dry_run else _resume_or_new(
         lake, fingerprint, as_of
     )
 
@@ -229,11 +238,11 @@ def run_policy(
         _log(lake, run_id, fingerprint, as_of, "planned")
 
     reports: list[TableReport] = []
+    blocked: set[int] = set()  # rules above a table that failed: without it their rows would leave orphans
     for table in _order(policy, tables):
         r0 = policy.rules[tables[table][0]]
         db, name = r0.database, r0.table
         info = lake.info(db, name)
-        storage = info.storage
         if table in protected:
             n = lake.read(db, name).count()
             reports.append(TableReport(table, "held", False, n, n, info.location))
@@ -244,30 +253,24 @@ def run_policy(
             reports.append(TableReport(table, "dry_run", False, agg.n, agg.n - agg.r, info.location))
             continue
         if resumed and (table in done_tables or info.properties.get(P_LAST_RUN) == run_id):
+            if table not in done_tables:  # the run stopped after publishing and before its log said so
+                _log(lake, run_id, fingerprint, as_of, "published", table)
             n = lake.read(db, name).count()
             reports.append(TableReport(table, "retired", True, None, n, None, info.location))
             continue
-        if not has_rows(flagged.where(F.col(REMOVED))).first()[0]:
-            n = lake.read(db, name).count()
-            reports.append(TableReport(table, "nothing_expired", False, n, n, info.location))
+        if blocked & {*tables[table]}:
+            reports.append(TableReport(table, "failed", False, error="a table below it failed"))
             continue
-        if storage in FILE_STORAGE and not info.partition_columns:
-            obs = Observation(f"write-{name}")
-            observed = flagged.observe(
-                obs, F.count(F.lit(1)).alias("n"), F.count_if(F.col(REMOVED)).alias("r")
-            )
-            kept = observed.where(~F.col(REMOVED)).select(*cols)
-            loc = lake.write_generation(db, name, kept)
-            lake.publish(db, name, loc, run_id)
-            m = obs.get
-            reports.append(TableReport(table, "retired", m["r"] > 0, m["n"], m["n"] - m["r"], info.location, loc))
-        elif storage in FILE_STORAGE:
-            before, after, loc = retire_partitioned(lake, db, name, flagged, cols, run_id)
-            reports.append(TableReport(table, "retired", after < before, before, after, info.location, loc))
-        else:
-            keys = flagged.where(F.col(REMOVED)).select(*info.primary_key)
-            before, after = lake.delete_by_key(db, name, keys, run_id)
-            reports.append(TableReport(table, "retired", after < before, before, after, info.location, info.location))
+        try:
+            report = _retire_table(lake, table, db, name, flagged, cols, run_id)
+        except Exception as error:  # whatever it was, tables of other trees go on
+            reports.append(TableReport(table, "failed", False, error=str(error)[:500]))
+            blocked |= {a for rid in tables[table] for a in policy.ancestors(rid)}
+            continue
+        if report.status == "nothing_expired":
+            reports.append(report)
+            continue
+        reports.append(report)
         _log(lake, run_id, fingerprint, as_of, "published", table)
         if on_published is not None:
             on_published(table)
@@ -279,12 +282,42 @@ def run_policy(
         failed = [
             TableReport(policy.rules[rid].table_name, "failed", False, error=err)
             for rid, (st, err) in sorted(status.items())
-            if st == "failed"
+            if st == "failed" and rule_status
         ]
         _append_audit(lake, RunResult(run_id, kind, as_of, reports + failed))
     return result
 
 
+def _filter_error(lake: Lake, rule: Rule) -> str | None:
+    """Why Spark can't evaluate the rule's predicates on its table, if it can't; reads no rows."""
+    try:
+        lake.read(rule.database, rule.table).where(predicate_flag(rule.filters)).schema
+        return None
+    except AnalysisException as error:
+        return f"invalid_filter: {str(error)[:300]}"
+
+
+def _retire_table(lake: Lake, table: str, db: str, name: str, flagged: DataFrame, cols: list[str], run_id: str) -> TableReport:
+    """Remove the flagged rows of one table, by the way its storage asks for."""
+    info = lake.info(db, name)
+    if not has_rows(flagged.where(F.col(REMOVED))).first()[0]:
+        n = lake.read(db, name).count()
+        return TableReport(table, "nothing_expired", False, n, n, info.location)
+    if info.storage not in FILE_STORAGE:
+        keys = flagged.where(F.col(REMOVED)).select(*info.primary_key)
+        before, after = lake.delete_by_key(db, name, keys, run_id)
+        return TableReport(table, "retired", after < before, before, after, info.location, info.location)
+    if info.partition_columns:
+        before, after, loc = retire_partitioned(lake, db, name, flagged, cols, run_id)
+        return TableReport(table, "retired", after < before, before, after, info.location, loc)
+    seen = Observation(f"write-{name}")
+    observed = flagged.observe(seen, F.count(F.lit(1)).alias("n"), F.count_if(F.col(REMOVED)).alias("r"))
+    loc = lake.write_generation(db, name, observed.where(~F.col(REMOVED)).select(*cols))
+    lake.publish(db, name, loc, run_id)
+    n, removed = seen.get["n"], seen.get["r"]
+    return TableReport(table, "retired", removed > 0, n, n - removed, info.location, loc)
+
+
 def retire_partitioned(
     lake: Lake, database: str, table: str, flagged: DataFrame, cols: list[str], run_id: str
 ) -> tuple[int, int, str]:
@@ -304,13 +337,13 @@ def retire_partitioned(
     )
     before = lake.read(database, table).count()
     removed = sum(r.r for r in per_part)
-    changed = [{c: (None if p[c] is None else str(p[c])) for c in pcols} for p in per_part]
+    changed = [({c: (None if p[c] is None else str(p[c])) for c in pcols}, p.n > p.r) for p in per_part]
     if not changed:
         return before, before, info.location
     # Changed partitions as a small table: a semi join keeps only their rows (and
     # lets dynamic partition pruning skip the others) without a huge OR filter.
     parts = lake.spark.createDataFrame(
-        [tuple(spec[c] for c in pcols) for spec in changed], ", ".join(f"`__p_{c}` string" for c in pcols)
+        [tuple(spec[c] for c in pcols) for spec, _ in changed], ", ".join(f"`__p_{c}` string" for c in pcols)
     )
     cond = None
     for c in pcols:
@@ -364,14 +397,11 @@ def undo_last_run(lake: Lake, policy: Policy, audit: bool = True) -> list[tuple[
 
 
 def purge_last_run(lake: Lake, policy: Policy) -> list[tuple[str, int, bool, str | None]]:
-    """Purge every file table the last retire run changed. (table_name, live_count, ok, error)."""
-    rid, changed = last_run(lake, policy)
-    by_name = {policy.rules[r].table_name: policy.rules[r] for r in policy.rules}
+    """Purge every file table changed since its last purge. (table_name, live_count, ok, error)."""
+    by_name = {r.table_name: r for r in policy.rules.values() if lake.exists(r.database, r.table)}
     out = []
-    for table in sorted(changed):
-        rule = by_name[table]
-        info = lake.info(rule.database, rule.table)
-        if info.storage not in FILE_STORAGE:
+    for table, rule in sorted(by_name.items()):
+        if not lake.needs_purge(rule.database, rule.table):
             continue
         ok, err = lake.purge(rule.database, rule.table)
         out.append((table, lake.read(rule.database, rule.table).count(), ok, err))

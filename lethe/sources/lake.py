@@ -2,16 +2,17 @@
 
 File tables (Parquet or Avro) are never changed in place. A run writes the kept
 rows as a new *generation* directory, then repoints the catalog table at it;
-readers that already listed the old files keep reading them. Unpartitioned
-tables alternate between two generation slots under the table's directory,
-so the previous generation stays available for undo until the next change
-overwrites it (or a purge does). Partitioned tables get one directory per run
-holding only the partitions that changed, and each changed partition is
-repointed on its own; partitions left empty are dropped.
+readers that already listed the old files keep reading them. Every generation
+is a directory of its own, recorded before anything is written to it, so no
+rewrite can meet live data; earlier generations stay until a purge. Partitioned
+tables get one directory per run holding only the partitions that changed, and
+each changed partition is repointed on its own; partitions left empty are
+dropped. What undo needs is recorded before the first partition changes.
 
 Keyed tables (a declared primary key, bucketed by it) are changed in place by
-deleting keys: the kept rows are checkpointed to the session's reliable
-checkpoint folder and written back over the table's own location.
+deleting keys: the kept rows are written to a folder beside the table, which is
+recorded, and then over the table's own location. If that last write is cut
+short, the next use of the table for a run repeats it from the folder.
 
 What lethe knows about a table is kept in table properties:
 ``lethe.storage``, ``lethe.primary_key``, ``lethe.generations`` (directories
@@ -33,7 +34,6 @@ from pyspark.sql import types as T
 
 AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 FILE_STORAGE = ("parquet", "avro")
-SLOTS = ("gen-a", "gen-b")
 
 P_STORAGE = "lethe.storage"
 P_KEY = "lethe.primary_key"
@@ -41,6 +41,9 @@ P_GENERATIONS = "lethe.generations"
 P_PREVIOUS = "lethe.previous_location"
 P_LAST_RUN = "lethe.last_run"
 P_PARTITION_UNDO = "lethe.partition_undo"
+P_PENDING = "lethe.pending_rewrite"
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Characters Spark escapes in partition directory names.
 _PATH_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
@@ -54,10 +57,8 @@ def _sql_str(s: str) -> str:
     return "'" + str(s).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _norm(loc: str | None) -> str | None:
-    if loc is None:
-        return None
-    return loc[len("file:"):] if loc.startswith("file:") and not loc.startswith("file://") else loc
+def partition_spec(columns: list[str], values: tuple) -> str:
+    return "PARTITION (" + ", ".join(f"`{c}`={'NULL' if v is None else _sql_str(v)}" for c, v in zip(columns, values)) + ")"
 
 
 @dataclass
@@ -94,9 +95,14 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str, databases: dict[str, str] | None = None):
         self.spark = spark
-        self.root = _norm(root.rstrip("/"))
+        self.root = self.qualify(root.rstrip("/"))
         self.databases = dict(databases or {})
 
+    def qualify(self, location: str) -> str:
+        """The one full spelling of a location: `/x`, `file:/x` and `file:///x` are the same folder."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
     # ------------------------------------------------------------------ names
     def catalog_db(self, database: str) -> str:
         return self.databases.get(database or "", database or "default")
@@ -128,7 +134,8 @@ class Lake:
         meta = {r.col_name: r.data_type for r in rows}
         props = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {q}").collect()}
         parts = [c.name for c in self.spark.catalog.listColumns(q) if c.isPartition]
-        return TableInfo(q, _norm(meta.get("Location")), meta.get("Provider", ""), parts, props)
+        location = meta.get("Location")
+        return TableInfo(q, self.qualify(location) if location else None, meta.get("Provider", ""), parts, props)
 
     def storage(self, database: str, table: str) -> str:
         return self.info(database, table).storage
@@ -176,18 +183,20 @@ class Lake:
         max_files: int | None = None,
     ) -> str:
         """Save ``df`` as a lethe-managed file table (first generation), replacing any table of that name."""
-        loc = f"{self.table_dir(database, table)}/{SLOTS[0] if not partition_by else 'gen-0'}"
-        out = df.coalesce(max_files) if max_files else df
+        loc = self.new_generation(database, table)
+        out = df.repartition(max_files) if max_files else df
         self._writer(out, storage, partition_by).mode("overwrite").save(loc)
         db = self.catalog_db(database)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
         q = self.qualified(database, table)
         self.spark.sql(f"DROP TABLE IF EXISTS {q}")
-        parts = ""  # partition columns are inferred from the layout just written
+        # The frame's own types: a partition `01` or `2026-01-01` of a text column stays text.
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
         props = {P_STORAGE: storage, P_GENERATIONS: json.dumps([loc])}
         body = ", ".join(f"{_sql_str(k)}={_sql_str(v)}" for k, v in props.items())
         self.spark.sql(
-            f"CREATE TABLE {q} USING {self.format_name(storage)} {parts} LOCATION {_sql_str(loc)} "
+            f"CREATE TABLE {q} ({columns}) USING {self.format_name(storage)} {parts} LOCATION {_sql_str(loc)} "
             f"TBLPROPERTIES ({body})"
         )
         if partition_by:
@@ -224,45 +233,36 @@ class Lake:
         return loc
 
     # ------------------------------------------------------------------ generations
-    def standby_location(self, database: str, table: str) -> str:
-        """The generation slot that is not live, where the next rewrite goes."""
-        info = self.info(database, table)
-        base = self.table_dir(database, table)
-        for slot in SLOTS:
-            loc = f"{base}/{slot}"
-            if _norm(loc) != _norm(info.location):
-                return loc
-        raise AssertionError("unreachable")
-
-    def write_generation(
-        self, database: str, table: str, rows: DataFrame, keep_file_count: bool = False, location: str | None = None
-    ) -> str:
-        """Write kept rows to the standby generation without touching the live one."""
+    def new_generation(self, database: str, table: str) -> str:
+        """A folder that never held anything, for the table's next generation."""
+        return f"{self.table_dir(database, table)}/gen-{uuid.uuid4().hex[:12]}"
+
+    def write_generation(self, database: str, table: str, rows: DataFrame, keep_file_count: bool = False) -> str:
+        """Write kept rows to a new generation, recorded for the table, without touching the live one."""
         info = self.info(database, table)
         if info.storage not in FILE_STORAGE:
             raise ValueError(f"{info.name} is not a file table")
-        loc = location or self.standby_location(database, table)
-        if _norm(loc) == info.location:
-            raise ValueError("refusing to overwrite the live generation")
+        loc = self.new_generation(database, table)
+        self._record_generations(database, table, info, loc)
         out = rows
         if keep_file_count:
             out = rows.coalesce(max(1, self.file_count(database, table)))
-        self._writer(out, info.storage, info.partition_columns or None).mode("overwrite").save(loc)
+        self._writer(out, info.storage, info.partition_columns or None).save(loc)
         return loc
 
+    def _record_generations(self, database: str, table: str, info: TableInfo, *new: str) -> None:
+        """Add the live location, wherever it came from, and new ones to the table's generations."""
+        known = [*dict.fromkeys([*info.generations, info.location, *new])]
+        self._set_props(database, table, {P_GENERATIONS: json.dumps(known)})
+
     def publish(self, database: str, table: str, location: str, run_id: str = "") -> str:
         """Point the table at a new generation; record the previous one for undo."""
         info = self.info(database, table)
-        gens = info.generations
-        if location not in gens:
-            gens.append(location)
+        self._record_generations(database, table, info, location)
+        self._set_props(database, table, {P_PREVIOUS: info.location})
         q = self.qualified(database, table)
         self.spark.sql(f"ALTER TABLE {q} SET LOCATION {_sql_str(location)}")
-        self._set_props(
-            database,
-            table,
-            {P_PREVIOUS: info.location, P_LAST_RUN: run_id, P_GENERATIONS: json.dumps(gens)},
-        )
+        self._set_props(database, table, {P_LAST_RUN: run_id})
         self.spark.catalog.refreshTable(q)
         return info.location
 
@@ -285,61 +285,63 @@ class Lake:
         return True, None
 
     def purge(self, database: str, table: str) -> tuple[bool, str | None]:
-        """Overwrite every other recorded generation with the live rows; undo is no longer possible.
+        """Leave no removed row in any recorded generation; undo is no longer possible.
 
-        Only directories lethe recorded as this table's generations are
-        overwritten. The table is then repointed at the purged previous
-        generation.
+        The previous generation is overwritten with the live rows and becomes
+        the live one; older ones are overwritten with none. Only directories
+        recorded as this table's generations are touched.
         """
         info = self.info(database, table)
         if info.storage not in FILE_STORAGE or info.partition_columns:
             return False, "purge applies to unpartitioned file tables"
-        gens = [g for g in info.generations if g != info.location]
-        if not gens:
+        old = [g for g in info.generations if g != info.location]
+        if not old:
             return True, None
-        live = self.read(database, table).checkpoint()
-        for g in gens:
-            self._writer(live, info.storage, None).mode("overwrite").save(g)
-        prev = info.properties.get(P_PREVIOUS)
-        target = prev if prev in gens else gens[0]
-        q = self.qualified(database, table)
-        self.spark.sql(f"ALTER TABLE {q} SET LOCATION {_sql_str(target)}")
+        previous = info.properties.get(P_PREVIOUS)
+        target = previous if previous in old else old[-1]
+        live, q = self.read(database, table), self.qualified(database, table)
         self._unset_props(database, table, [P_PREVIOUS])
+        for g in old:
+            self._writer(live if g == target else live.limit(0), info.storage, None).mode("overwrite").save(g)
+        self.spark.sql(f"ALTER TABLE {q} SET LOCATION {_sql_str(target)}")
         self.spark.catalog.refreshTable(q)
         return True, None
 
+    def needs_purge(self, database: str, table: str) -> bool:
+        """Whether the table was changed since its last purge."""
+        info = self.info(database, table)
+        return info.storage in FILE_STORAGE and bool(info.properties.get(P_PREVIOUS) or info.properties.get(P_PARTITION_UNDO))
+
     # ------------------------------------------------------------------ partitioned tables
-    def replace_partitions(self, database: str, table: str, kept: DataFrame, changed: list[dict], run_id: str) -> str:
+    def replace_partitions(
+        self, database: str, table: str, kept: DataFrame, changed: list[tuple[dict, bool]], run_id: str
+    ) -> str:
         """Rewrite only ``changed`` partitions from ``kept``, repoint them, drop emptied ones.
 
-        ``changed`` lists partition specs (column -> value as text) that lost
-        rows; ``kept`` holds the kept rows of those partitions. Catalog changes
-        are batched: one statement drops every changed partition and one adds
-        back those that still hold rows, at their new location.
+        ``changed`` lists partitions that lost rows: their spec (column ->
+        value as text, or None) and whether rows are left. ``kept`` holds those
+        rows. The old locations are recorded first; each partition is then
+        repointed by a statement of its own, so a stop in between leaves every
+        partition either as it was or as it should be.
         """
         info = self.info(database, table)
         cols = info.partition_columns
-        loc = f"{self.table_dir(database, table)}/gen-{run_id or uuid.uuid4().hex[:12]}"
-        self._writer(kept, info.storage, cols).mode("overwrite").save(loc)
-        written = self.spark.read.format(self.format_name(info.storage)).load(loc)
-        present = {
-            tuple(None if r[c] is None else str(r[c]) for c in cols) for r in written.select(*cols).distinct().collect()
-        }
-        old = self._partition_dirs(database, table, changed)
+        loc = self.new_generation(database, table)
+        self._writer(kept, info.storage, cols).save(loc)
+        old = self._partition_dirs(database, table, [spec for spec, _ in changed])
+        specs = [(tuple(spec[c] for c in cols), left) for spec, left in changed]
+        undo_path = f"{self.state_dir()}/partition_undo/{self.catalog_db(database)}.{table}/{run_id or uuid.uuid4().hex[:12]}"
+        undo = [(json.dumps(dict(zip(cols, k))), old.get(k)) for k, _ in specs]
+        self.spark.createDataFrame(undo, "spec string, location string").coalesce(1).write.mode("append").json(undo_path)
+        self._record_generations(database, table, info, loc)
+        self._set_props(database, table, {P_PARTITION_UNDO: undo_path})
         q = self.qualified(database, table)
-        specs = [tuple(spec[c] for c in cols) for spec in changed]
-        self._drop_partitions(q, cols, specs)
-        refill = [(k, loc + "/" + "/".join(f"{c}={escape_partition_value(v)}" for c, v in zip(cols, k))) for k in specs if k in present]
-        self._add_partitions(q, cols, refill)
-        undo = [(json.dumps(dict(zip(cols, k))), old.get(k), "repointed" if k in present else "dropped") for k in specs]
-        undo_path = f"{self.state_dir()}/partition_undo/{self.catalog_db(database)}.{table}/{run_id or 'manual'}"
-        self.spark.createDataFrame(undo, "spec string, location string, action string").coalesce(1).write.mode(
-            "overwrite"
-        ).json(undo_path)
-        gens = info.generations + [loc]
-        self._set_props(
-            database, table, {P_LAST_RUN: run_id, P_GENERATIONS: json.dumps(gens), P_PARTITION_UNDO: undo_path}
-        )
+        for k, left in specs:
+            if left:
+                folder = "/".join(f"{c}={NULL_PARTITION if v is None else escape_partition_value(v)}" for c, v in zip(cols, k))
+                self.spark.sql(f"ALTER TABLE {q} {partition_spec(cols, k)} SET LOCATION {_sql_str(f'{loc}/{folder}')}")
+        self._drop_partitions(q, cols, [k for k, left in specs if not left])
+        self._set_props(database, table, {P_LAST_RUN: run_id})
         self.spark.catalog.refreshTable(q)
         return loc
 
@@ -348,30 +350,29 @@ class Lake:
         cols = self.info(database, table).partition_columns
         df = self.read(database, table)
         if len(cols) == 1:
-            df = df.where(F.col(cols[0]).cast("string").isin([s[cols[0]] for s in changed]))
+            values = [s[cols[0]] for s in changed]
+            df = df.where(F.col(cols[0]).cast("string").isin([v for v in values if v is not None]) | (F.col(cols[0]).isNull() & F.lit(None in values)))
         out: dict[tuple, str] = {}
         for f in df.inputFiles():
-            d = _norm(f.rsplit("/", 1)[0])
+            d = f.rsplit("/", 1)[0]
             parts = d.split("/")[-len(cols):]
             vals = []
             for c, p in zip(cols, parts):
                 name, _, v = p.partition("=")
-                vals.append(unquote(v) if name == c else None)
-            out[tuple(vals)] = d
+                vals.append(unquote(unquote(v)) if name == c and v != NULL_PARTITION else None)
+            out[tuple(vals)] = unquote(d)
         return out
 
     def _drop_partitions(self, q: str, cols: list[str], specs: list[tuple]) -> None:
         for i in range(0, len(specs), 500):
-            body = ", ".join(
-                "PARTITION (" + ", ".join(f"`{c}`={_sql_str(v)}" for c, v in zip(cols, k)) + ")" for k in specs[i : i + 500]
-            )
+            body = ", ".join(partition_spec(cols, k) for k in specs[i : i + 500])
             if body:
                 self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS {body}")
 
     def _add_partitions(self, q: str, cols: list[str], specs: list[tuple[tuple, str]]) -> None:
         for i in range(0, len(specs), 500):
             body = " ".join(
-                "PARTITION (" + ", ".join(f"`{c}`={_sql_str(v)}" for c, v in zip(cols, k)) + f") LOCATION {_sql_str(l)}"
+                f"{partition_spec(cols, k)} LOCATION {_sql_str(l)}"
                 for k, l in specs[i : i + 500]
             )
             if body:
@@ -387,7 +388,7 @@ class Lake:
         specs, back = [], []
         for r in rows:
             spec = json.loads(r.spec)
-            if r.location is None or not self.location_exists(r.location, info.storage):
+            if r.location is None:
                 return False, f"previous partition location {r.location} no longer exists"
             k = tuple(spec[c] for c in cols)
             specs.append(k)
@@ -403,9 +404,9 @@ class Lake:
     def delete_by_key(self, database: str, table: str, keys: DataFrame, run_id: str = "") -> tuple[int, int]:
         """Delete rows whose primary key is in ``keys``, in place (location unchanged).
 
-        Returns (rows before, rows after). The kept rows are checkpointed to
-        the reliable checkpoint folder first, which cuts the plan's dependence
-        on the files being replaced and survives the loss of executors.
+        Returns (rows before, rows after). The kept rows are written to
+        a folder of their own first and read back from there, so a stop while
+        the table is overwritten loses nothing: see ``recover``.
         """
         info = self.info(database, table)
         pk = info.primary_key
@@ -416,11 +417,23 @@ class Lake:
         before, after = Observation("before"), Observation("after")
         current = self.read(database, table).observe(before, F.count(F.lit(1)).alias("n"))
         kept = current.join(keys.select(*pk).distinct(), pk, "left_anti").select(*current.columns)
-        kept = kept.observe(after, F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-        kept.write.insertInto(f"{self.catalog_db(database)}.{table}", overwrite=True)
+        folder = f"{self.state_dir()}/pending/{self.catalog_db(database)}.{table}-{uuid.uuid4().hex[:12]}"
+        kept.observe(after, F.count(F.lit(1)).alias("n")).write.parquet(folder)
+        self._set_props(database, table, {P_PENDING: json.dumps([folder, run_id])})
+        self.recover(database, table)
+        return int(before.get["n"]), int(after.get["n"])
+
+    def recover(self, database: str, table: str) -> bool:
+        """Finish a keyed table's recorded rewrite, if one is pending."""
+        pending = self.info(database, table).properties.get(P_PENDING)
+        if not pending:
+            return False
+        folder, run_id = json.loads(pending)
+        self.spark.read.parquet(folder).write.insertInto(f"{self.catalog_db(database)}.{table}", overwrite=True)
         self._set_props(database, table, {P_LAST_RUN: run_id})
+        self._unset_props(database, table, [P_PENDING])
         self.spark.catalog.refreshTable(self.qualified(database, table))
-        return int(before.get["n"]), int(after.get["n"])
+        return True
 
     def _merge_delete(self, database: str, table: str, keys: DataFrame, pk: list[str], run_id: str) -> tuple[int, int]:
         """Row-level delete for catalogs whose tables support ``MERGE`` (for example Delta or Iceberg)."""

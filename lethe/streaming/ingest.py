@@ -19,12 +19,12 @@ from lethe.sources.workspace import new_folder
 
 
 def _stream(spark: SparkSession, folder: str, files: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match the glob ``files``."""
-    schema = spark.read.option("pathGlobFilter", files).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", files)
+    """Stream the Parquet files in ``folder`` that match the glob ``files``, and those in folders that match it."""
+    path = f"{folder}/{files}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def drop_expired_arrivals(
