@@ -19,7 +19,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -256,6 +256,20 @@ class Policy:
             out.setdefault(self.rules[rid].table_name, []).append(rid)
         return out
 
+    def linked_tables(self, rule_ids: Iterable[int]) -> dict[str, set[str]]:
+        """Per table of the given rules, every table that links join it with, directly or through others."""
+        groups: dict[str, set[str]] = {}
+        for rid in sorted(rule_ids):
+            ends = {r.table_name for r in (self.rules[rid], self.parent(rid)) if r is not None}
+            merged = set().union(*(groups.get(t, {t}) for t in ends))
+            groups.update(dict.fromkeys(merged, merged))
+        return groups
+
+    def link_identity(self, rule_id: int) -> str:
+        """Hash of a rule and those above it, whatever holds they carry."""
+        free = [replace(self.rules[r], hold_active=None, hold_reason=None, hold_owner=None) for r in self.path(rule_id)]
+        return Policy.from_rules(free).fingerprint()
+
 
 def problems_frame(spark, policy: Policy, problems: Mapping[int, list[str]]) -> DataFrame:
     """One row per (rule_id, problem)."""

@@ -1,6 +1,6 @@
 """Retention runs over a lake: retire, dry run, undo and purge, with an audit table.
 
-A run goes through three phases.
+A run goes through four phases.
 
 1. **Check.** The whole policy is validated against table schemas. Invalid
    rules, and every rule below one, take no part; nothing has been written yet.
@@ -10,12 +10,17 @@ A run goes through three phases.
    so tables that feed each other (a table can be a child of a table it is the
    parent of, through other rules) still see their pre-run contents, and a run
    that stopped part-way can be resumed with exactly the same selections.
-3. **Apply.** Tables are handled deepest first (children before parents). Each
-   table is written at most once, with the OR of the selections of all rules
-   naming it: file tables get a new generation that is then published, keyed
-   tables delete the selected primary keys in place. A table with nothing to
-   remove is not written. Counts come from observations on the write itself.
-
+   Keys that a legal hold keeps from taking effect are stored until the hold
+   is lifted: by then the parent rows they came from may be gone.
+3. **Write.** Each table's kept rows are written beside it, at most once, with
+   the OR of the selections of all rules naming it. No table changes yet. A
+   table with nothing to remove is not written. If a table fails, all tables
+   linked with it by rules stay as they are, and the others go on. Counts come
+   from observations on the write itself.
+4. **Publish.** Tables switch to their kept rows, deepest first (children
+   before parents).
+
+A run that stopped is finished, at its own date, before the policy's next run.
 Run state is an append-only run log next to the audit table, both Parquet
 folders under the lake's state folder.
 """
@@ -42,7 +47,7 @@ REPORT_SCHEMA = (
     "original_location string, new_location string, error string"
 )
 AUDIT_SCHEMA = "run_id string, run_kind string, as_of date, recorded_at timestamp, " + REPORT_SCHEMA
-LOG_SCHEMA = "run_id string, fingerprint string, as_of date, event string, table_name string, recorded_at timestamp"
+LOG_SCHEMA = "run_id string, fingerprint string, as_of date, event string, table_name string, recorded_at timestamp, row_count bigint"
 
 
 @dataclass
@@ -113,11 +118,12 @@ def read_audit(lake: Lake) -> DataFrame:
     return _read(lake, audit_path(lake), AUDIT_SCHEMA)
 
 
-def _log(lake: Lake, run_id: str, fingerprint: str, as_of, event: str, table: str | None = None) -> None:
+def _log(lake: Lake, run_id: str, fingerprint: str, as_of, *events: tuple) -> None:
+    """Append events to the run log: (event,), (event, table or folder) or (event, table, its rows before the run)."""
     now = _dt.datetime.now(_dt.timezone.utc)
-    lake.spark.createDataFrame(
-        [(run_id, fingerprint, as_of, event, table, now)], LOG_SCHEMA
-    ).coalesce(1).write.mode("append").parquet(_log_path(lake))
+    rows = [(run_id, fingerprint, as_of, e[0], e[1] if e[1:] else None, now, e[2] if e[2:] else None) for e in events]
+    if rows:
+        lake.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(lake))
 
 
 def _append_audit(lake: Lake, result: RunResult) -> None:
@@ -127,23 +133,21 @@ def _append_audit(lake: Lake, result: RunResult) -> None:
         lake.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(audit_path(lake))
 
 
-def _resume_or_new(lake: Lake, fingerprint: str, as_of: _dt.date) -> tuple[str, bool, set[str]]:
-    """Run id to use: an unfinished run of the same policy and date is resumed."""
-    log = [
-        r
-        for r in read_run_log(lake).where(F.col("fingerprint") == fingerprint).collect()
-        if r.as_of == as_of
-    ]
-    runs: dict[str, set[str]] = {}
-    published: dict[str, set[str]] = {}
-    for r in log:
-        runs.setdefault(r.run_id, set()).add(r.event)
-        if r.event == "published" and r.table_name:
-            published.setdefault(r.run_id, set()).add(r.table_name)
-    for rid, events in sorted(runs.items()):
-        if "planned" in events and "complete" not in events:
-            return rid, True, published.get(rid, set())
-    return f"{fingerprint}-{as_of.isoformat()}-{len(runs) + 1}", False, set()
+def _unfinished(lake: Lake, fingerprint: str) -> list[tuple[_dt.date, str]]:
+    """(as_of, run id) of the policy's runs that were planned but stopped before their end, oldest first."""
+    log = read_run_log(lake).where((F.col("fingerprint") == fingerprint) & F.col("event").isin("planned", "complete")).collect()
+    complete = {r.run_id for r in log if r.event == "complete"}
+    return [(r.as_of, r.run_id) for r in sorted(log, key=lambda r: r.recorded_at) if r.run_id not in complete]
+
+
+def _held_keys(lake: Lake) -> dict[str, list[str]]:
+    """Folders of link keys that wait for the end of a hold, per identity of their rule."""
+    log = read_run_log(lake).where(F.col("event").isin("keys held", "keys used")).collect()
+    used = {r.table_name for r in log if r.event == "keys used"}
+    found: dict[str, list[str]] = {}
+    for path in sorted({r.table_name for r in log} - used):
+        found.setdefault(path.rsplit("/", 1)[-1], []).append(path)
+    return found
 
 
 def last_run(lake: Lake, policy: Policy) -> tuple[str | None, set[str]]:
@@ -153,7 +157,8 @@ def last_run(lake: Lake, policy: Policy) -> tuple[str | None, set[str]]:
     if not done:
         return None, set()
     rid = done[-1][1]
-    return rid, {r.table_name for r in rows if r.run_id == rid and r.event == "published"}
+    tables = {e: {r.table_name for r in rows if r.run_id == rid and r.event == e} for e in ("published", "reverted")}
+    return rid, tables["published"] - tables["reverted"]
 
 
 # ---------------------------------------------------------------------------- runs
@@ -164,7 +169,7 @@ def run_fingerprint(lake: Lake, policy: Policy) -> str:
 
 
 def _order(policy: Policy, tables: dict[str, list[int]]) -> list[str]:
-    """Tables deepest first, so children are written before their parents."""
+    """Tables deepest first, so children are published before their parents."""
     return sorted(tables, key=lambda t: (-max(policy.depth(r) for r in tables[t]), t))
 
 
@@ -180,114 +185,182 @@ def run_policy(
     """Retire (or preview) every valid rule of ``policy`` as of ``as_of``.
 
     ``on_published`` is called with each table name after it is published; a
-    callback may raise :class:`RunStopped` to stop the run there. Rerunning the
-    same policy at the same date then finishes the stopped run.
+    callback may raise :class:`RunStopped` to stop the run there. The policy's
+    next run, whatever its date, first finishes the stopped one.
     """
-    spark = lake.spark
     as_of = to_date(as_of)
-    if not dry_run:
-        for r in {(r.database, r.table) for r in policy.rules.values()}:
-            if lake.exists(*r):
-                lake.recover(*r)
+    if dry_run:
+        return _run(lake, policy, as_of, None, True, on_published, audit, rule_status)
+    for r in sorted({(r.database, r.table) for r in policy.rules.values()}):
+        if lake.exists(*r):
+            lake.recover(*r)
+    stopped = _unfinished(lake, run_fingerprint(lake, policy))
+    for date, run_id in stopped:
+        result = _run(lake, policy, date, run_id, False, on_published, audit, rule_status)
+    if stopped and stopped[-1][0] == as_of:
+        return result
+    return _run(lake, policy, as_of, None, False, on_published, audit, rule_status)
+
+
+def _run(
+    lake: Lake,
+    policy: Policy,
+    as_of: _dt.date,
+    resumed: str | None,
+    dry_run: bool,
+    on_published: Callable[[str], None] | None,
+    audit: bool,
+    rule_status: bool,
+) -> RunResult:
+    """One run; ``resumed`` is the id of a stopped run to finish."""
+    spark = lake.spark
     problems = policy.problems(lake)
+    broken = {}
     for rid in policy.valid_ids(problems):
         rule = policy.rules[rid]
         if rule.kind == "predicate" and (error := _filter_error(lake, rule)):
-            problems[rid] = [error]
+            broken[rid] = error
+    linked = policy.linked_tables(policy.valid_ids(problems))
+    problems |= {rid: [error] for rid, error in broken.items()}
     valid = policy.valid_ids(problems)
     fingerprint = run_fingerprint(lake, policy)
     kind = "dry_run" if dry_run else "retire"
-
-    run_id, resumed, done_tables = (f"dry-{fingerprint}-{uuid.uuid4().hex[:8]}", False, set()) if dry_run else _resume_or_new(
-        lake, fingerprint, as_of
-    )
+    run_id = resumed or f"{'dry-' if dry_run else ''}{fingerprint}-{as_of.isoformat()}-{uuid.uuid4().hex[:8]}"
+    keys_dir = f"{lake.state_dir()}/runs/{run_id}"
+    log = read_run_log(lake).where(F.col("run_id") == run_id).collect() if resumed else []
+    rows_before = {r.table_name: r.row_count for r in log if r.event == "written"}
+
+    # Plan: key sets of every child rule, from the pre-run tables.
+    waiting = {} if dry_run else _held_keys(lake)
+    identity = {rid: f"{policy.link_identity(rid)}-{fingerprint.split('-', 1)[1]}" for rid in valid}
+    unheld = Selector(lake, policy, valid, as_of, holds=False, materialize=lambda rid, keys: held_keys(rid, keys))
+    held_events: list[tuple] = []
+
+    def with_waiting(rid: int, keys: DataFrame) -> DataFrame:
+        """Adds the keys that earlier runs stored while a hold kept the rule from taking effect."""
+        for path in waiting.get(identity[rid], []):
+            keys = keys.union(spark.read.parquet(path))
+            held_events.append(("keys used", path))
+        return keys.distinct() if identity[rid] in waiting else keys
 
     def materialize(rid: int, keys: DataFrame) -> DataFrame:
         if dry_run:
             return keys
-        path = f"{lake.state_dir()}/runs/{run_id}/keys/rule_{rid}"
+        path = f"{keys_dir}/keys/rule_{rid}"
         if not resumed:
-            keys.write.mode("overwrite").parquet(path)
+            (keys if rid in stopped_by_hold else with_waiting(rid, keys)).write.parquet(path)
+        return spark.read.parquet(path)
+
+    def held_keys(rid: int, keys: DataFrame) -> DataFrame:
+        if rid not in stopped_by_hold:
+            return sel.keys(rid)
+        path = f"{keys_dir}/held/{identity[rid]}"
+        with_waiting(rid, keys).write.parquet(path)
+        held_events.append(("keys held", path))
         return spark.read.parquet(path)
 
     sel = Selector(lake, policy, valid, as_of, holds=True, materialize=materialize)
     tables = sel.tables()
     protected = sel.protected_tables()
+    stopped_by_hold = {rid for rid in valid if policy.rules[rid].table_name in protected or sel.suppressed(rid)}
+    children = [rid for rid in valid if policy.rules[rid].kind == "child"]
+    for rid in children:
+        if rid not in stopped_by_hold:
+            sel.keys(rid)
+        elif not dry_run and not resumed:
+            unheld.keys(rid)
 
-    # Rule status before any write: failures, holds, and whether each rule selects anything.
+    # Rule status before any table changes: failures, holds, and whether each rule selects anything.
     status: dict[int, tuple[str, str | None]] = {}
     for rid in sorted(policy.rules):
         if rid in problems:
             status[rid] = ("failed", sorted(problems[rid])[0])
         elif rid not in valid:
             status[rid] = ("failed", "invalid_parent")
-
-    # Plan: key sets of every active child rule, from the pre-run tables.
-    for rid in valid:
-        r = policy.rules[rid]
-        if r.kind == "child" and not sel.suppressed(rid):
-            sel.keys(rid)
-    for rid in valid:
-        r = policy.rules[rid]
-        if r.table_name in protected or sel.suppressed(rid):
+        elif rid in stopped_by_hold:
             status[rid] = ("held", None)
         elif rule_status and not resumed:
             hit = has_rows(sel.selected(rid)).first()[0]
             status[rid] = ("selected" if hit else "nothing_expired", None)
     if not dry_run and not resumed:
-        _log(lake, run_id, fingerprint, as_of, "planned")
-
-    reports: list[TableReport] = []
-    blocked: set[int] = set()  # rules above a table that failed: without it their rows would leave orphans
-    for table in _order(policy, tables):
-        r0 = policy.rules[tables[table][0]]
-        db, name = r0.database, r0.table
+        _log(lake, run_id, fingerprint, as_of, ("planned",), *held_events)
+
+    # Write: kept rows of every table, beside it.
+    reports: dict[str, TableReport] = {}
+    switches: dict[str, Callable[[], None]] = {}
+    failed: dict[str, str] = {policy.rules[rid].table_name: error for rid, error in broken.items()}
+    rules_of = policy.tables([*valid, *(r for r in policy.rules if {r, *policy.ancestors(r)} & {*broken})])
+    order = _order(policy, rules_of)
+    done = {t for t in order if resumed and lake.info(*_name(policy, rules_of[t])).properties.get(P_LAST_RUN) == run_id}
+    for table in order:
+        db, name = _name(policy, rules_of[table])
         info = lake.info(db, name)
         if table in protected:
             n = lake.read(db, name).count()
-            reports.append(TableReport(table, "held", False, n, n, info.location))
+            reports[table] = TableReport(table, "held", False, n, n, info.location)
+        elif table in done:
+            n = lake.read(db, name).count()
+            reports[table] = TableReport(table, "retired", True, rows_before.get(table), n, None, info.location)
+        elif linked[table] & failed.keys():
             continue
-        flagged, cols = sel.flagged(table)
-        if dry_run:
+        elif dry_run:
+            flagged, _ = sel.flagged(table)
             agg = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(REMOVED)).alias("r")).first()
-            reports.append(TableReport(table, "dry_run", False, agg.n, agg.n - agg.r, info.location))
-            continue
-        if resumed and (table in done_tables or info.properties.get(P_LAST_RUN) == run_id):
-            if table not in done_tables:  # the run stopped after publishing and before its log said so
-                _log(lake, run_id, fingerprint, as_of, "published", table)
+            reports[table] = TableReport(table, "dry_run", False, agg.n, agg.n - agg.r, info.location)
+        else:
+            try:
+                reports[table], switch = _write_kept(lake, sel, table, db, name, run_id)
+                if switch:
+                    switches[table] = switch
+            except Exception as error:  # whatever it was, tables without a link to this one go on
+                failed[table] = str(error)[:500]
+
+    # Publish: children before parents.
+    if not dry_run:
+        ready = [t for t in order if t in switches and not linked[t] & failed.keys()]
+        _log(lake, run_id, fingerprint, as_of, *[("written", t, reports[t].original_count) for t in ready])
+        _log(lake, run_id, fingerprint, as_of, *[("published", t) for t in sorted(done - {r.table_name for r in log if r.event == "published"})])
+        for table in ready:
+            if linked[table] & failed.keys():
+                continue
+            try:
+                switches[table]()
+            except Exception as error:
+                failed[table] = str(error)[:500]
+                back = [t for t in ready[: ready.index(table)] if t in linked[table] and lake.undo(*_name(policy, rules_of[t]))[0]]
+                _log(lake, run_id, fingerprint, as_of, *[("reverted", t) for t in back])
+                for t in back:
+                    del reports[t]
+                continue
+            _log(lake, run_id, fingerprint, as_of, ("published", table))
+            if on_published is not None:
+                on_published(table)
+        _log(lake, run_id, fingerprint, as_of, ("complete",))
+    for table in order:
+        bad = sorted(linked[table] & failed.keys())
+        switched = table in reports and (reports[table].status == "held" or lake.info(*_name(policy, rules_of[table])).properties.get(P_LAST_RUN) == run_id)
+        if bad and not switched:
+            db, name = _name(policy, rules_of[table])
             n = lake.read(db, name).count()
-            reports.append(TableReport(table, "retired", True, None, n, None, info.location))
-            continue
-        if blocked & {*tables[table]}:
-            reports.append(TableReport(table, "failed", False, error="a table below it failed"))
-            continue
-        try:
-            report = _retire_table(lake, table, db, name, flagged, cols, run_id)
-        except Exception as error:  # whatever it was, tables of other trees go on
-            reports.append(TableReport(table, "failed", False, error=str(error)[:500]))
-            blocked |= {a for rid in tables[table] for a in policy.ancestors(rid)}
-            continue
-        if report.status == "nothing_expired":
-            reports.append(report)
-            continue
-        reports.append(report)
-        _log(lake, run_id, fingerprint, as_of, "published", table)
-        if on_published is not None:
-            on_published(table)
+            error = failed.get(table) or f"{bad[0]}, which rules link with this table, failed"
+            reports[table] = TableReport(table, "failed", False, n, n, lake.info(db, name).location, error=error)
 
-    if not dry_run:
-        _log(lake, run_id, fingerprint, as_of, "complete")
-    result = RunResult(run_id, kind, as_of, reports, status)
+    result = RunResult(run_id, kind, as_of, [reports[t] for t in order], status)
     if audit:
-        failed = [
-            TableReport(policy.rules[rid].table_name, "failed", False, error=err)
+        rules = [
+            TableReport(policy.rules[rid].table_name, "failed", False, error=f"rule {rid}: {err}")
             for rid, (st, err) in sorted(status.items())
             if st == "failed" and rule_status
         ]
-        _append_audit(lake, RunResult(run_id, kind, as_of, reports + failed))
+        _append_audit(lake, RunResult(run_id, kind, as_of, result.tables + rules))
     return result
 
 
+def _name(policy: Policy, rule_ids: list[int]) -> tuple[str, str]:
+    rule = policy.rules[rule_ids[0]]
+    return rule.database, rule.table
+
+
 def _filter_error(lake: Lake, rule: Rule) -> str | None:
     """Why Spark can't evaluate the rule's predicates on its table, if it can't; reads no rows."""
     try:
@@ -297,37 +370,44 @@ def _filter_error(lake: Lake, rule: Rule) -> str | None:
         return f"invalid_filter: {str(error)[:300]}"
 
 
-def _retire_table(lake: Lake, table: str, db: str, name: str, flagged: DataFrame, cols: list[str], run_id: str) -> TableReport:
-    """Remove the flagged rows of one table, by the way its storage asks for."""
+def _write_kept(
+    lake: Lake, sel: Selector, table: str, db: str, name: str, run_id: str
+) -> tuple[TableReport, Callable[[], None] | None]:
+    """Write what a run leaves of one table, without changing it; returns its report and the step that publishes it."""
     info = lake.info(db, name)
-    if not has_rows(flagged.where(F.col(REMOVED))).first()[0]:
+    # Cheap first: filters of root rules stop at their first hit, links need a join.
+    rules = sorted(sel.tables()[table], key=lambda rid: sel.rule(rid).kind == "child")
+    if not any(has_rows(sel.selected(rid)).first()[0] for rid in rules):
         n = lake.read(db, name).count()
-        return TableReport(table, "nothing_expired", False, n, n, info.location)
+        return TableReport(table, "nothing_expired", False, n, n, info.location), None
+    flagged, cols = sel.flagged(table)
     if info.storage not in FILE_STORAGE:
         keys = flagged.where(F.col(REMOVED)).select(*info.primary_key)
-        before, after = lake.delete_by_key(db, name, keys, run_id)
-        return TableReport(table, "retired", after < before, before, after, info.location, info.location)
+        if lake.merges(db, name):
+            n, gone = lake.read(db, name).count(), keys.count()
+            return TableReport(table, "retired", True, n, n - gone, info.location, info.location), lambda: lake.merge_delete(db, name, keys, run_id)
+        folder, before, after = lake.write_kept_keys(db, name, keys)
+        report = TableReport(table, "retired", after < before, before, after, info.location, info.location)
+        return report, lambda: lake.publish_kept_keys(db, name, folder, run_id)
     if info.partition_columns:
-        before, after, loc = retire_partitioned(lake, db, name, flagged, cols, run_id)
-        return TableReport(table, "retired", after < before, before, after, info.location, loc)
+        return _write_kept_partitions(lake, table, db, name, flagged, cols, run_id)
     seen = Observation(f"write-{name}")
     observed = flagged.observe(seen, F.count(F.lit(1)).alias("n"), F.count_if(F.col(REMOVED)).alias("r"))
-    loc = lake.write_generation(db, name, observed.where(~F.col(REMOVED)).select(*cols))
-    lake.publish(db, name, loc, run_id)
+    loc = lake.write_generation(db, name, observed.where(~F.col(REMOVED)).select(*cols), keep_file_count=True)
     n, removed = seen.get["n"], seen.get["r"]
-    return TableReport(table, "retired", removed > 0, n, n - removed, info.location, loc)
+    return TableReport(table, "retired", removed > 0, n, n - removed, info.location, loc), lambda: lake.publish(db, name, loc, run_id)
 
 
-def retire_partitioned(
-    lake: Lake, database: str, table: str, flagged: DataFrame, cols: list[str], run_id: str
-) -> tuple[int, int, str]:
-    """Rewrite only the partitions that lose rows; untouched partitions keep their files.
+def _write_kept_partitions(
+    lake: Lake, table: str, db: str, name: str, flagged: DataFrame, cols: list[str], run_id: str
+) -> tuple[TableReport, Callable[[], None]]:
+    """Write only the partitions that lose rows; untouched partitions keep their files.
 
     Per-partition counts come from one aggregate over the table (partial
     aggregation, one row per partition); only the changed partitions are then
     read again and written.
     """
-    info = lake.info(database, table)
+    info = lake.info(db, name)
     pcols = info.partition_columns
     per_part = (
         flagged.groupBy(*pcols)
@@ -335,11 +415,9 @@ def retire_partitioned(
         .where(F.col("r") > 0)
         .collect()
     )
-    before = lake.read(database, table).count()
+    before = lake.read(db, name).count()
     removed = sum(r.r for r in per_part)
     changed = [({c: (None if p[c] is None else str(p[c])) for c in pcols}, p.n > p.r) for p in per_part]
-    if not changed:
-        return before, before, info.location
     # Changed partitions as a small table: a semi join keeps only their rows (and
     # lets dynamic partition pruning skip the others) without a huge OR filter.
     parts = lake.spark.createDataFrame(
@@ -350,8 +428,9 @@ def retire_partitioned(
         e = F.col(c).cast("string").eqNullSafe(F.col(f"__p_{c}"))
         cond = e if cond is None else cond & e
     kept = flagged.join(parts, cond, "left_semi").where(~F.col(REMOVED)).select(*cols)
-    loc = lake.replace_partitions(database, table, kept, changed, run_id)
-    return before, before - removed, loc
+    loc = lake.write_generation(db, name, kept)
+    report = TableReport(table, "retired", True, before, before - removed, info.location, loc)
+    return report, lambda: lake.publish_partitions(db, name, loc, changed, run_id)
 
 
 def undo_last_run(lake: Lake, policy: Policy, audit: bool = True) -> list[tuple[str, str, int]]:

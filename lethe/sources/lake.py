@@ -90,13 +90,16 @@ class Lake:
 
     ``databases`` maps the database names used in policies to catalog
     databases (for example to run the same policy against a staging copy);
-    the empty name maps to ``default`` unless given.
+    the empty name maps to ``default`` unless given. With ``bytes_as_text``,
+    binary columns of tables read as text: some engines store text as bytes
+    that are not marked as text. Rewrites keep the stored type.
     """
 
-    def __init__(self, spark: SparkSession, root: str, databases: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, databases: dict[str, str] | None = None, bytes_as_text: bool = False):
         self.spark = spark
         self.root = self.qualify(root.rstrip("/"))
         self.databases = dict(databases or {})
+        self.bytes_as_text = bytes_as_text
 
     def qualify(self, location: str) -> str:
         """The one full spelling of a location: `/x`, `file:/x` and `file:///x` are the same folder."""
@@ -123,7 +126,15 @@ class Lake:
     def read(self, database: str, table: str) -> DataFrame:
         if not self.exists(database, table):
             raise LookupError(f"table {database + '.' if database else ''}{table} does not exist")
-        return self.spark.table(self.qualified(database, table))
+        stored = self.spark.table(self.qualified(database, table))
+        text = {f.name: F.col(f"`{f.name}`").cast("string") for f in stored.schema if self.bytes_as_text and f.dataType == T.BinaryType()}
+        return stored.withColumns(text) if text else stored
+
+    def _as_stored(self, database: str, table: str, rows: DataFrame) -> DataFrame:
+        """Rows of ``read`` with text as bytes again where the table stores it so."""
+        stored = self.spark.table(self.qualified(database, table)).schema
+        raw = {f.name: F.col(f"`{f.name}`").cast("binary") for f in stored if f.dataType == T.BinaryType()}
+        return rows.withColumns(raw) if raw else rows
 
     def schema(self, database: str, table: str) -> T.StructType | None:
         return self.read(database, table).schema if self.exists(database, table) else None
@@ -215,7 +226,7 @@ class Lake:
         dup = df.groupBy(*key).count().where(F.col("count") > 1).limit(1).count()
         if dup:
             raise ValueError(f"primary key {key} of {table} is not unique")
-        loc = f"{self.table_dir(database, table)}/keyed"
+        loc = self.new_generation(database, table)
         db = self.catalog_db(database)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
         q = self.qualified(database, table)
@@ -244,8 +255,10 @@ class Lake:
             raise ValueError(f"{info.name} is not a file table")
         loc = self.new_generation(database, table)
         self._record_generations(database, table, info, loc)
-        out = rows
-        if keep_file_count:
+        out = self._as_stored(database, table, rows)
+        if info.partition_columns:
+            out = rows.hint("rebalance", *info.partition_columns)
+        elif keep_file_count:
             out = rows.coalesce(max(1, self.file_count(database, table)))
         self._writer(out, info.storage, info.partition_columns or None).save(loc)
         return loc
@@ -313,27 +326,22 @@ class Lake:
         return info.storage in FILE_STORAGE and bool(info.properties.get(P_PREVIOUS) or info.properties.get(P_PARTITION_UNDO))
 
     # ------------------------------------------------------------------ partitioned tables
-    def replace_partitions(
-        self, database: str, table: str, kept: DataFrame, changed: list[tuple[dict, bool]], run_id: str
-    ) -> str:
-        """Rewrite only ``changed`` partitions from ``kept``, repoint them, drop emptied ones.
+    def publish_partitions(self, database: str, table: str, loc: str, changed: list[tuple[dict, bool]], run_id: str) -> None:
+        """Repoint the ``changed`` partitions at their kept rows in ``loc``, and drop emptied ones.
 
         ``changed`` lists partitions that lost rows: their spec (column ->
-        value as text, or None) and whether rows are left. ``kept`` holds those
-        rows. The old locations are recorded first; each partition is then
-        repointed by a statement of its own, so a stop in between leaves every
-        partition either as it was or as it should be.
+        value as text, or None) and whether rows are left. The old locations
+        are recorded first; each partition is then repointed by a statement of
+        its own, so a stop in between leaves every partition either as it was
+        or as it should be.
         """
         info = self.info(database, table)
         cols = info.partition_columns
-        loc = self.new_generation(database, table)
-        self._writer(kept, info.storage, cols).save(loc)
         old = self._partition_dirs(database, table, [spec for spec, _ in changed])
         specs = [(tuple(spec[c] for c in cols), left) for spec, left in changed]
         undo_path = f"{self.state_dir()}/partition_undo/{self.catalog_db(database)}.{table}/{run_id or uuid.uuid4().hex[:12]}"
         undo = [(json.dumps(dict(zip(cols, k))), old.get(k)) for k, _ in specs]
         self.spark.createDataFrame(undo, "spec string, location string").coalesce(1).write.mode("append").json(undo_path)
-        self._record_generations(database, table, info, loc)
         self._set_props(database, table, {P_PARTITION_UNDO: undo_path})
         q = self.qualified(database, table)
         for k, left in specs:
@@ -343,7 +351,6 @@ class Lake:
         self._drop_partitions(q, cols, [k for k, left in specs if not left])
         self._set_props(database, table, {P_LAST_RUN: run_id})
         self.spark.catalog.refreshTable(q)
-        return loc
 
     def _partition_dirs(self, database: str, table: str, changed: list[dict]) -> dict[tuple, str]:
         """Current directory of each changed partition, from the table's file listing."""
@@ -404,24 +411,38 @@ class Lake:
     def delete_by_key(self, database: str, table: str, keys: DataFrame, run_id: str = "") -> tuple[int, int]:
         """Delete rows whose primary key is in ``keys``, in place (location unchanged).
 
-        Returns (rows before, rows after). The kept rows are written to
-        a folder of their own first and read back from there, so a stop while
-        the table is overwritten loses nothing: see ``recover``.
+        Returns (rows before, rows after).
         """
+        if self.merges(database, table):
+            return self.merge_delete(database, table, keys, run_id)
+        folder, before, after = self.write_kept_keys(database, table, keys)
+        self.publish_kept_keys(database, table, folder, run_id)
+        return before, after
+
+    def merges(self, database: str, table: str) -> bool:
+        """Whether the table's catalog deletes single rows, so that no rewrite is needed."""
+        return self.info(database, table).provider.lower() not in _FILE_PROVIDERS
+
+    def _primary_key(self, database: str, table: str) -> list[str]:
         info = self.info(database, table)
-        pk = info.primary_key
-        if not pk:
+        if not info.primary_key:
             raise ValueError(f"{info.name} has no declared primary key")
-        if info.provider.lower() not in _FILE_PROVIDERS:
-            return self._merge_delete(database, table, keys.select(*pk).distinct(), pk, run_id)
+        return info.primary_key
+
+    def write_kept_keys(self, database: str, table: str, keys: DataFrame) -> tuple[str, int, int]:
+        """Write the rows a delete by key leaves to a folder of their own: (folder, rows before, rows after)."""
+        pk = self._primary_key(database, table)
         before, after = Observation("before"), Observation("after")
         current = self.read(database, table).observe(before, F.count(F.lit(1)).alias("n"))
         kept = current.join(keys.select(*pk).distinct(), pk, "left_anti").select(*current.columns)
         folder = f"{self.state_dir()}/pending/{self.catalog_db(database)}.{table}-{uuid.uuid4().hex[:12]}"
-        kept.observe(after, F.count(F.lit(1)).alias("n")).write.parquet(folder)
+        self._as_stored(database, table, kept).observe(after, F.count(F.lit(1)).alias("n")).write.parquet(folder)
+        return folder, int(before.get["n"]), int(after.get["n"])
+
+    def publish_kept_keys(self, database: str, table: str, folder: str, run_id: str = "") -> None:
+        """Replace a keyed table's rows by those in ``folder``; ``recover`` finishes this after a stop."""
         self._set_props(database, table, {P_PENDING: json.dumps([folder, run_id])})
         self.recover(database, table)
-        return int(before.get["n"]), int(after.get["n"])
 
     def recover(self, database: str, table: str) -> bool:
         """Finish a keyed table's recorded rewrite, if one is pending."""
@@ -435,11 +456,12 @@ class Lake:
         self.spark.catalog.refreshTable(self.qualified(database, table))
         return True
 
-    def _merge_delete(self, database: str, table: str, keys: DataFrame, pk: list[str], run_id: str) -> tuple[int, int]:
+    def merge_delete(self, database: str, table: str, keys: DataFrame, run_id: str = "") -> tuple[int, int]:
         """Row-level delete for catalogs whose tables support ``MERGE`` (for example Delta or Iceberg)."""
+        pk = self._primary_key(database, table)
         q = self.qualified(database, table)
         view = f"lethe_delete_keys_{uuid.uuid4().hex[:8]}"
-        keys.createOrReplaceTempView(view)
+        keys.select(*pk).distinct().createOrReplaceTempView(view)
         try:
             before = self.read(database, table).count()
             on = " AND ".join(f"t.`{c}` = k.`{c}`" for c in pk)
