@@ -265,10 +265,12 @@ class Policy:
             groups.update(dict.fromkeys(merged, merged))
         return groups
 
+    def without_holds(self) -> "Policy":
+        return Policy.from_rules(replace(r, hold_active=None, hold_reason=None, hold_owner=None) for r in self.rules.values())
+
     def link_identity(self, rule_id: int) -> str:
         """Hash of a rule and those above it, whatever holds they carry."""
-        free = [replace(self.rules[r], hold_active=None, hold_reason=None, hold_owner=None) for r in self.path(rule_id)]
-        return Policy.from_rules(free).fingerprint()
+        return self.subset(self.path(rule_id)).without_holds().fingerprint()
 
 
 def problems_frame(spark, policy: Policy, problems: Mapping[int, list[str]]) -> DataFrame:

@@ -161,6 +161,29 @@ def last_run(lake: Lake, policy: Policy) -> tuple[str | None, set[str]]:
     return rid, tables["published"] - tables["reverted"]
 
 
+def last_run_date(lake: Lake, policy: Policy) -> tuple[str, _dt.date]:
+    """Id and date of the last completed retire run of ``policy``."""
+    run_id, _ = last_run(lake, policy)
+    if run_id is None:
+        raise LookupError("the policy has no completed run")
+    return run_id, read_run_log(lake).where(F.col("run_id") == run_id).first().as_of
+
+
+def stored_keys(lake: Lake, run_id: str, rule_id: int) -> DataFrame:
+    """The parent keys by which a child rule selected in a run."""
+    return lake.spark.read.parquet(f"{lake.state_dir()}/runs/{run_id}/keys/rule_{rule_id}")
+
+
+def replace_rows(lake: Lake, rule: Rule, rows: DataFrame, kind: str, as_of: _dt.date) -> None:
+    """Publish ``rows`` as the new generation of the rule's table, with an audit row."""
+    name, run_id = (rule.database, rule.table), f"{kind}-{uuid.uuid4().hex[:12]}"
+    old, before = lake.info(*name).location, lake.read(*name).count()
+    new = lake.write_generation(*name, rows)
+    lake.publish(*name, new, run_id)
+    report = TableReport(rule.table_name, kind, False, before, lake.read(*name).count(), old, new)
+    _append_audit(lake, RunResult(run_id, kind, as_of, [report]))
+
+
 # ---------------------------------------------------------------------------- runs
 def run_fingerprint(lake: Lake, policy: Policy) -> str:
     """Identifies runs of one policy against one set of catalog databases."""
@@ -234,29 +257,27 @@ def _run(
     waiting = {} if dry_run else _held_keys(lake)
     identity = {rid: f"{policy.link_identity(rid)}-{fingerprint.split('-', 1)[1]}" for rid in valid}
     unheld = Selector(lake, policy, valid, as_of, holds=False, materialize=lambda rid, keys: held_keys(rid, keys))
-    held_events: list[tuple] = []
+    keys_held: list[tuple] = []
 
     def with_waiting(rid: int, keys: DataFrame) -> DataFrame:
         """Adds the keys that earlier runs stored while a hold kept the rule from taking effect."""
         for path in waiting.get(identity[rid], []):
             keys = keys.union(spark.read.parquet(path))
-            held_events.append(("keys used", path))
         return keys.distinct() if identity[rid] in waiting else keys
 
     def materialize(rid: int, keys: DataFrame) -> DataFrame:
         if dry_run:
             return keys
-        path = f"{keys_dir}/keys/rule_{rid}"
         if not resumed:
-            (keys if rid in stopped_by_hold else with_waiting(rid, keys)).write.parquet(path)
-        return spark.read.parquet(path)
+            (keys if rid in stopped_by_hold else with_waiting(rid, keys)).write.parquet(f"{keys_dir}/keys/rule_{rid}")
+        return stored_keys(lake, run_id, rid)
 
     def held_keys(rid: int, keys: DataFrame) -> DataFrame:
         if rid not in stopped_by_hold:
             return sel.keys(rid)
         path = f"{keys_dir}/held/{identity[rid]}"
         with_waiting(rid, keys).write.parquet(path)
-        held_events.append(("keys held", path))
+        keys_held.append(("keys held", path))
         return spark.read.parquet(path)
 
     sel = Selector(lake, policy, valid, as_of, holds=True, materialize=materialize)
@@ -283,7 +304,7 @@ def _run(
             hit = has_rows(sel.selected(rid)).first()[0]
             status[rid] = ("selected" if hit else "nothing_expired", None)
     if not dry_run and not resumed:
-        _log(lake, run_id, fingerprint, as_of, ("planned",), *held_events)
+        _log(lake, run_id, fingerprint, as_of, ("planned",), *keys_held)
 
     # Write: kept rows of every table, beside it.
     reports: dict[str, TableReport] = {}
@@ -335,7 +356,9 @@ def _run(
             _log(lake, run_id, fingerprint, as_of, ("published", table))
             if on_published is not None:
                 on_published(table)
-        _log(lake, run_id, fingerprint, as_of, ("complete",))
+        unused = {t for t in order if t not in reports or linked[t] & failed.keys()}
+        used = {p for rid in valid if policy.rules[rid].table_name not in unused for p in waiting.get(identity[rid], [])}
+        _log(lake, run_id, fingerprint, as_of, ("complete",), *[("keys used", p) for p in sorted(used) if not p.startswith(keys_dir)])
     for table in order:
         bad = sorted(linked[table] & failed.keys())
         switched = table in reports and (reports[table].status == "held" or lake.info(*_name(policy, rules_of[table])).properties.get(P_LAST_RUN) == run_id)

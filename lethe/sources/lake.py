@@ -126,7 +126,9 @@ class Lake:
     def read(self, database: str, table: str) -> DataFrame:
         if not self.exists(database, table):
             raise LookupError(f"table {database + '.' if database else ''}{table} does not exist")
-        stored = self.spark.table(self.qualified(database, table))
+        return self._as_read(self.spark.table(self.qualified(database, table)))
+
+    def _as_read(self, stored: DataFrame) -> DataFrame:
         text = {f.name: F.col(f"`{f.name}`").cast("string") for f in stored.schema if self.bytes_as_text and f.dataType == T.BinaryType()}
         return stored.withColumns(text) if text else stored
 
@@ -279,6 +281,23 @@ class Lake:
         self.spark.catalog.refreshTable(q)
         return info.location
 
+    def before_run(self, database: str, table: str, run_id: str) -> DataFrame:
+        """An unpartitioned file table's rows as they were before the run that last changed it."""
+        info = self.info(database, table)
+        previous = info.properties.get(P_PREVIOUS)
+        if not previous or info.properties.get(P_LAST_RUN) != run_id or info.partition_columns:
+            raise LookupError(f"{info.name} has no generation from before run {run_id}")
+        stored = self.spark.table(info.name).schema
+        return self._as_read(self.spark.read.format(self.format_name(info.storage)).schema(stored).load(previous))
+
+    def append(self, database: str, table: str, rows: DataFrame) -> None:
+        """Add rows to a file table, which is created if it does not exist."""
+        if self.exists(database, table):
+            columns = self.spark.table(self.qualified(database, table)).columns
+            self._as_stored(database, table, rows).select(*columns).write.insertInto(f"{self.catalog_db(database)}.{table}")
+        else:
+            self.create_file_table(database, table, rows)
+
     def undo(self, database: str, table: str) -> tuple[bool, str | None]:
         """Point the table back at its recorded previous generation. Reads no data rows."""
         info = self.info(database, table)

@@ -11,10 +11,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from collections.abc import Callable
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.functions.dates import date_from_epoch_auto, date_from_string, to_date
+from lethe.sources.folder import FolderTables
 from lethe.sources.workspace import new_folder
 
 
@@ -28,19 +32,30 @@ def _stream(spark: SparkSession, folder: str, files: str, max_files: int | None
 
 
 def drop_expired_arrivals(
-    spark: SparkSession, landing_dir: str, out_dir: str, days: int = 730, files: str = "web_events*.parquet"
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    days: int = 730,
+    files: str = "web_events*.parquet",
+    max_files: int | None = None,
+    before_batch: Callable[[int], None] | None = None,
 ) -> tuple[str, str]:
     """Run the ingest filter until the stream is drained; returns (kept rows, daily counts) folders.
 
     A row is dropped when its event day plus ``days`` is before its ingest day.
+    A batch takes ``max_files`` files. ``before_batch`` is called with each
+    batch's number; if it raises, the stream stops there, and the next call
+    with the same ``out_dir`` goes on from that batch.
     """
     kept_dir, counts_dir = f"{out_dir}/retained", f"{out_dir}/arrivals"
-    events = _stream(spark, landing_dir, files)
+    events = _stream(spark, landing_dir, files, max_files)
     event_day = date_from_epoch_auto("event_time_ms")
     ingest = date_from_string("ingest_day")
     dropped = F.coalesce(F.date_add(event_day, days) < ingest, F.lit(False))
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        if before_batch is not None:
+            before_batch(batch_id)
         flagged = df.withColumn("__dropped", dropped)
         flagged.where(~F.col("__dropped")).drop("__dropped").write.mode("overwrite").parquet(
             f"{kept_dir}/batch_id={batch_id}"
@@ -74,6 +89,75 @@ def stream_drop_expired_arrivals(spark: SparkSession, tables_dir: str, out_dir:
     return arrivals_per_day(spark, counts)
 
 
+def retained_clicks_restart(spark: SparkSession, landing_dir: str, days: int = 100, files: str = "*.parquet") -> DataFrame:
+    """Stop the ingest filter after its first batch, start it again, and reconcile what it stored, per ingest day."""
+    out_dir = new_folder(spark, "ingest-restart")
+
+    def stop(batch_id: int) -> None:
+        if batch_id == 1:
+            raise InterruptedError("stopped between two batches")
+
+    try:
+        drop_expired_arrivals(spark, landing_dir, out_dir, days, files, 1, stop)
+    except StreamingQueryException as error:
+        if "stopped between two batches" not in str(error):
+            raise
+    kept, counts = drop_expired_arrivals(spark, landing_dir, out_dir, days, files, 1)
+    stored = spark.read.parquet(kept).groupBy("ingest_day").agg(F.count(F.lit(1)).alias("retained_count"))
+    return arrivals_per_day(spark, counts).join(stored, "ingest_day", "left").fillna(0, ["retained_count"])
+
+
+def suppress_erased_visitors(
+    spark: SparkSession, landing_dir: str, accounts: DataFrame, visitors: DataFrame, files: str = "web_events*.parquet", max_files: int | None = None
+) -> DataFrame:
+    """Store arriving clicks except those of people who asked for erasure; kept and suppressed rows per erased account.
+
+    A click of an erased account's visitor is suppressed from the day of the
+    request on, or always where either day is missing or not a date. Batches
+    count per visitor, so a crawler's clicks collapse before they are joined
+    with accounts.
+    """
+    out_dir = new_folder(spark, "suppress-erased")
+    erased = accounts.where(F.lower(F.trim("status")) == "erasure_requested").select(
+        "account_id", date_from_string("erasure_requested_day").alias("day")
+    )
+    owners = visitors.select("visitor_id", "account_id").where("visitor_id IS NOT NULL").join(erased, "account_id").distinct().checkpoint()
+    # One row per visitor: the first day from which clicks are suppressed, null for always.
+    since = owners.groupBy("visitor_id").agg(
+        F.when(F.count("day") == F.count(F.lit(1)), F.min("day")).alias("__since"), F.lit(True).alias("__erased")
+    ).checkpoint()
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        arrival = date_from_string("ingest_day")
+        suppressed = F.coalesce(F.col("__erased") & F.coalesce(arrival >= F.col("__since"), F.lit(True)), F.lit(False))
+        flagged = df.join(since, "visitor_id", "left").withColumn("__suppressed", suppressed)
+        flagged.where(~F.col("__suppressed")).select(*df.columns).write.mode("overwrite").parquet(f"{out_dir}/retained/batch_id={batch_id}")
+        flagged.where("__erased").groupBy("visitor_id").agg(
+            F.count_if(~F.col("__suppressed")).alias("kept"), F.count_if(F.col("__suppressed")).alias("suppressed")
+        ).write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
+
+    (
+        _stream(spark, landing_dir, files, max_files)
+        .writeStream.foreachBatch(batch)
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    counts = spark.read.parquet(f"{out_dir}/counts")
+    return (
+        counts.join(owners.select("visitor_id", "account_id").distinct(), "visitor_id")
+        .groupBy("account_id")
+        .agg(F.sum("kept").alias("kept_count"), F.sum("suppressed").alias("suppressed_count"))
+    )
+
+
+def stream_suppress_erased_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept and suppressed clicks per erased account, for the click stream, accounts and visitors of a folder."""
+    tables = FolderTables(spark, tables_dir)
+    return suppress_erased_visitors(spark, tables_dir, tables.table("accounts"), tables.table("visitors"))
+
+
 def track_last_activity(
     spark: SparkSession, landing_dir: str, out_dir: str, files: str = "web_events*.parquet"
 ) -> str:
