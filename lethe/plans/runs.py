@@ -361,8 +361,10 @@ def _run(
         _log(lake, run_id, fingerprint, as_of, ("complete",), *[("keys used", p) for p in sorted(used) if not p.startswith(keys_dir)])
     for table in order:
         bad = sorted(linked[table] & failed.keys())
+        if not bad:
+            continue
         switched = table in reports and (reports[table].status == "held" or lake.info(*_name(policy, rules_of[table])).properties.get(P_LAST_RUN) == run_id)
-        if bad and not switched:
+        if not switched:
             db, name = _name(policy, rules_of[table])
             n = lake.read(db, name).count()
             error = failed.get(table) or f"{bad[0]}, which rules link with this table, failed"
