@@ -146,7 +146,11 @@ class Lake:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {q}").collect()
         meta = {r.col_name: r.data_type for r in rows}
         props = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {q}").collect()}
-        parts = [c.name for c in self.spark.catalog.listColumns(q) if c.isPartition]
+        names = [r.col_name for r in rows]
+        parts = []
+        if "# Partition Information" in names:  # a heading follows, then the columns, then an empty line
+            first = names.index("# Partition Information") + 2
+            parts = names[first : names.index("", first)]
         location = meta.get("Location")
         return TableInfo(q, self.qualify(location) if location else None, meta.get("Provider", ""), parts, props)
 
