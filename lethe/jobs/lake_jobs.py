@@ -45,6 +45,21 @@ def undo_policy(lake: Lake, policy: Policy) -> DataFrame:
     return lake.spark.createDataFrame(rows, "table_name string, status string, row_count bigint")
 
 
+def stored_again(lake: Lake, database: str, table: str, removed: DataFrame) -> DataFrame:
+    """Rows of ``removed`` that any recorded generation of the table still stores, once for every copy."""
+    info = lake.info(database, table)
+    stored = [
+        lake.read_generation(database, table, g).select(*removed.columns)
+        for g in info.generations
+        if lake.location_exists(g, info.storage)
+    ]
+    gone, _ = comparable(removed)
+    lost = gone.distinct().select(*[F.col(c).alias(f"lost {c}") for c in gone.columns])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"lost {c}")) for c in gone.columns])
+    copies, _ = comparable(reduce(DataFrame.unionByName, stored, removed.limit(0)))
+    return copies.join(lost, same, "left_semi")
+
+
 def purge_previous_generation(lake: Lake, policy: Policy, removed: dict[str, DataFrame]) -> DataFrame:
     """Purge the last run's file tables and check no stored generation holds removed rows.
 
@@ -53,23 +68,38 @@ def purge_previous_generation(lake: Lake, policy: Policy, removed: dict[str, Dat
     """
     out = []
     by_name = {policy.rules[r].table_name: policy.rules[r] for r in policy.rules}
-    for table, live_count, ok, err in runs.purge_last_run(lake, policy):
+    for table, live_count, _, _ in runs.purge_last_run(lake, policy):
         rule = by_name[table]
-        info = lake.info(rule.database, rule.table)
-        stored = 0
-        gone, _ = comparable(removed[table]) if table in removed else (None, None)
-        for g in info.generations:
-            if gone is None:
-                break
-            gen = lake.spark.read.format(lake.format_name(info.storage)).load(g)
-            gen_c, _ = comparable(gen.select(*removed[table].columns))
-            lost = gone.distinct().select(*[F.col(c).alias(f"lost {c}") for c in gone.columns])
-            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"lost {c}")) for c in gone.columns])
-            stored += gen_c.join(lost, same, "left_semi").count()
+        stored = stored_again(lake, rule.database, rule.table, removed[table]).count() if table in removed else 0
         out.append((table, live_count, stored))
     return lake.spark.createDataFrame(out, "table_name string, live_count bigint, removed_rows_stored bigint")
 
 
+def purge_partitions(lake: Lake, policy: Policy, rule_id: int = 1, dates=("2026-07-01", REPORT_DATE)) -> DataFrame:
+    """Retire a partitioned table at each date, then purge it once.
+
+    One row per partition that lost rows: how many, how many are live, and how
+    many removed ones any stored copy still holds.
+    """
+    rule, sub = policy.rules[rule_id], policy.subset([rule_id])
+    lost = []
+    for as_of in dates:
+        lost.append(removed_rows(lake, sub, as_of)[rule.table_name])
+        runs.run_policy(lake, sub, as_of)
+    runs.purge_last_run(lake, sub)
+    removed = reduce(DataFrame.unionByName, lost)
+    parts = lake.info(rule.database, rule.table).partition_columns
+
+    def per_part(rows: DataFrame, name: str) -> DataFrame:
+        counts = rows.groupBy(*parts).agg(F.count(F.lit(1)).alias(name))
+        return counts.select(F.struct(*parts).alias("part"), name)
+
+    live = per_part(lake.read(rule.database, rule.table), "live_count")
+    stored = per_part(stored_again(lake, rule.database, rule.table, removed), "removed_rows_stored")
+    counts = per_part(removed, "removed_count").join(live, "part", "left").join(stored, "part", "left")
+    return counts.fillna(0).select("part.*", "removed_count", "live_count", "removed_rows_stored")
+
+
 def removed_rows(lake: Lake, policy: Policy, as_of=REPORT_DATE) -> dict[str, DataFrame]:
     """Rows each table would lose, as of now (checkpointed so later runs cannot change them)."""
     problems = policy.problems(lake)

@@ -129,3 +129,10 @@ DISTINCT_VISITORS_OF_EXPIRED_CLICKS = (
         "SELECT lower(site_code) AS site_code, CAST(count(DISTINCT visitor_id) AS DOUBLE) AS visitors_estimate "
         f"FROM ({EXPIRED_CLICK_ROWS}) WHERE visitor_id IS NOT NULL GROUP BY 1"
     )
+
+# Per ingest day that lost clicks: rows removed, live, and removed but still stored somewhere.
+CLICKS_PURGED_PER_DAY = (
+        "SELECT ingest_day, count(*) FILTER (WHERE gone) AS removed_count, count(*) FILTER (WHERE NOT gone) AS live_count, "
+        f"CAST(0 AS BIGINT) AS removed_rows_stored FROM (SELECT ingest_day, coalesce({auto_day('event_time_ms')} < 20089, false) "
+        "AS gone FROM web_events) GROUP BY ingest_day HAVING bool_or(gone)"
+    )

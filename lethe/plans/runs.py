@@ -98,6 +98,10 @@ def _log_path(lake: Lake) -> str:
     return f"{lake.state_dir()}/run_log"
 
 
+def _run_dir(lake: Lake, run_id: str) -> str:
+    return f"{lake.state_dir()}/runs/{run_id}"
+
+
 def audit_path(lake: Lake) -> str:
     return f"{lake.state_dir()}/audit"
 
@@ -171,7 +175,7 @@ def last_run_date(lake: Lake, policy: Policy) -> tuple[str, _dt.date]:
 
 def stored_keys(lake: Lake, run_id: str, rule_id: int) -> DataFrame:
     """The parent keys by which a child rule selected in a run."""
-    return lake.spark.read.parquet(f"{lake.state_dir()}/runs/{run_id}/keys/rule_{rule_id}")
+    return lake.spark.read.parquet(f"{_run_dir(lake, run_id)}/keys/rule_{rule_id}")
 
 
 def replace_rows(lake: Lake, rule: Rule, rows: DataFrame, kind: str, as_of: _dt.date) -> None:
@@ -249,7 +253,9 @@ def _run(
     fingerprint = run_fingerprint(lake, policy)
     kind = "dry_run" if dry_run else "retire"
     run_id = resumed or f"{'dry-' if dry_run else ''}{fingerprint}-{as_of.isoformat()}-{uuid.uuid4().hex[:8]}"
-    keys_dir = f"{lake.state_dir()}/runs/{run_id}"
+    keys_dir = _run_dir(lake, run_id)
+    if not resumed:
+        lake.own(keys_dir)
     log = read_run_log(lake).where(F.col("run_id") == run_id).collect() if resumed else []
     rows_before = {r.table_name: r.row_count for r in log if r.event == "written"}
 
@@ -501,7 +507,11 @@ def undo_last_run(lake: Lake, policy: Policy, audit: bool = True) -> list[tuple[
 
 
 def purge_last_run(lake: Lake, policy: Policy) -> list[tuple[str, int, bool, str | None]]:
-    """Purge every file table changed since its last purge. (table_name, live_count, ok, error)."""
+    """Purge every file table changed since its last purge. (table_name, live_count, ok, error).
+
+    If all could be purged, the link keys of finished runs go too: they name
+    removed people. Keys that wait for the end of a hold stay.
+    """
     by_name = {r.table_name: r for r in policy.rules.values() if lake.exists(r.database, r.table)}
     out = []
     for table, rule in sorted(by_name.items()):
@@ -509,4 +519,8 @@ def purge_last_run(lake: Lake, policy: Policy) -> list[tuple[str, int, bool, str
             continue
         ok, err = lake.purge(rule.database, rule.table)
         out.append((table, lake.read(rule.database, rule.table).count(), ok, err))
+    if all(ok for _, _, ok, _ in out):
+        done = read_run_log(lake).where((F.col("fingerprint") == run_fingerprint(lake, policy)) & (F.col("event") == "complete"))
+        for row in done.select("run_id").distinct().collect():
+            lake.discard(lake.qualify(_run_dir(lake, row.run_id)), "keys")
     return out

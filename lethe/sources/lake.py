@@ -14,6 +14,9 @@ deleting keys: the kept rows are written to a folder beside the table, which is
 recorded, and then over the table's own location. If that last write is cut
 short, the next use of the table for a run repeats it from the folder.
 
+Only folders that the same ``Lake`` object made are ever deleted or overwritten.
+What earlier processes or other tools wrote is named to the caller instead.
+
 What lethe knows about a table is kept in table properties:
 ``lethe.storage``, ``lethe.primary_key``, ``lethe.generations`` (directories
 lethe wrote for the table), ``lethe.previous_location`` (undo target) and
@@ -100,12 +103,39 @@ class Lake:
         self.root = self.qualify(root.rstrip("/"))
         self.databases = dict(databases or {})
         self.bytes_as_text = bytes_as_text
+        self._made: set[str] = set()
 
     def qualify(self, location: str) -> str:
         """The one full spelling of a location: `/x`, `file:/x` and `file:///x` are the same folder."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
+    # ------------------------------------------------------------------ folders
+    def new_folder(self, parent: str, kind: str) -> str:
+        """A folder under ``parent`` that never held anything; this object may delete it later."""
+        return self.own(f"{parent}/{kind}-{uuid.uuid4().hex[:12]}")
+
+    def own(self, unused: str) -> str:
+        """Note that this object makes a folder, which must not exist yet."""
+        self._made.add(self.qualify(unused))
+        return self.qualify(unused)
+
+    def discard(self, folder: str, below: str = "") -> bool:
+        """Delete a folder that this object made, or only ``below`` in it. Any other folder stays."""
+        if folder not in self._made:
+            return False
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{below}" if below else folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def subfolders(self, folder: str, depth: int) -> list[str]:
+        """Paths, relative to ``folder``, of the folders ``depth`` levels below it; none if it does not exist."""
+        root = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = [root] if fs.exists(root) else []
+        for _ in range(depth):
+            found = [s.getPath() for path in found for s in fs.listStatus(path) if s.isDirectory()]
+        return [path.toString()[len(folder) + 1 :] for path in found if "=" in path.getName()]
+
     # ------------------------------------------------------------------ names
     def catalog_db(self, database: str) -> str:
         return self.databases.get(database or "", database or "default")
@@ -202,11 +232,8 @@ class Lake:
         """Save ``df`` as a lethe-managed file table (first generation), replacing any table of that name."""
         loc = self.new_generation(database, table)
         out = df.repartition(max_files) if max_files else df
-        self._writer(out, storage, partition_by).mode("overwrite").save(loc)
-        db = self.catalog_db(database)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-        q = self.qualified(database, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {q}")
+        self._writer(out, storage, partition_by).save(loc)
+        q = self._free_name(database, table)
         # The frame's own types: a partition `01` or `2026-01-01` of a text column stays text.
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
         parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
@@ -220,6 +247,16 @@ class Lake:
             self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
         return loc
 
+    def _free_name(self, database: str, table: str) -> str:
+        """Drop the catalog's entry of that name, if any, and keep its files; returns the qualified name."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.catalog_db(database)}`")
+        q = self.qualified(database, table)
+        if self.exists(database, table) and self.spark.catalog.getTable(q).tableType == "MANAGED":
+            # Dropping a managed table deletes its location, so that must be an unused one.
+            self.spark.sql(f"ALTER TABLE {q} SET LOCATION {_sql_str(self.new_generation(database, table))}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {q}")
+        return q
+
     def save_table(self, database: str, table: str, df: DataFrame, max_files: int) -> str:
         """Overwrite a catalog table with ``df`` in at most ``max_files`` files."""
         return self.create_file_table(database, table, df, "parquet", max_files=max(1, int(max_files)))
@@ -233,18 +270,14 @@ class Lake:
         if dup:
             raise ValueError(f"primary key {key} of {table} is not unique")
         loc = self.new_generation(database, table)
-        db = self.catalog_db(database)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-        q = self.qualified(database, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {q}")
+        self._free_name(database, table)
         (
             df.repartition(buckets, *key)
             .write.format("parquet")
             .bucketBy(buckets, *key)
             .sortBy(*key)
-            .mode("overwrite")
             .option("path", loc)
-            .saveAsTable(f"{db}.{table}")
+            .saveAsTable(f"{self.catalog_db(database)}.{table}")
         )
         self._set_props(database, table, {P_STORAGE: "kudu", P_KEY: ",".join(key)})
         return loc
@@ -252,7 +285,7 @@ class Lake:
     # ------------------------------------------------------------------ generations
     def new_generation(self, database: str, table: str) -> str:
         """A folder that never held anything, for the table's next generation."""
-        return f"{self.table_dir(database, table)}/gen-{uuid.uuid4().hex[:12]}"
+        return self.new_folder(self.table_dir(database, table), "gen")
 
     def write_generation(self, database: str, table: str, rows: DataFrame, keep_file_count: bool = False) -> str:
         """Write kept rows to a new generation, recorded for the table, without touching the live one."""
@@ -263,9 +296,9 @@ class Lake:
         self._record_generations(database, table, info, loc)
         out = self._as_stored(database, table, rows)
         if info.partition_columns:
-            out = rows.hint("rebalance", *info.partition_columns)
+            out = out.hint("rebalance", *info.partition_columns)
         elif keep_file_count:
-            out = rows.coalesce(max(1, self.file_count(database, table)))
+            out = out.coalesce(max(1, self.file_count(database, table)))
         self._writer(out, info.storage, info.partition_columns or None).save(loc)
         return loc
 
@@ -291,8 +324,13 @@ class Lake:
         previous = info.properties.get(P_PREVIOUS)
         if not previous or info.properties.get(P_LAST_RUN) != run_id or info.partition_columns:
             raise LookupError(f"{info.name} has no generation from before run {run_id}")
+        return self.read_generation(database, table, previous)
+
+    def read_generation(self, database: str, table: str, location: str) -> DataFrame:
+        """Rows that one of the table's generations stores, with the table's columns."""
+        info = self.info(database, table)
         stored = self.spark.table(info.name).schema
-        return self._as_read(self.spark.read.format(self.format_name(info.storage)).schema(stored).load(previous))
+        return self._as_read(self.spark.read.format(self.format_name(info.storage)).schema(stored).load(location))
 
     def append(self, database: str, table: str, rows: DataFrame) -> None:
         """Add rows to a file table, which is created if it does not exist."""
@@ -324,25 +362,47 @@ class Lake:
         """Leave no removed row in any recorded generation; undo is no longer possible.
 
         The previous generation is overwritten with the live rows and becomes
-        the live one; older ones are overwritten with none. Only directories
-        recorded as this table's generations are touched.
+        the live one; older ones are overwritten with none. Of a partitioned
+        table, every copy of a partition but the live one is deleted.
+
+        If copies exist that this object did not make, nothing changes and the
+        error names them: delete them by hand, then purge again.
         """
         info = self.info(database, table)
-        if info.storage not in FILE_STORAGE or info.partition_columns:
-            return False, "purge applies to unpartitioned file tables"
-        old = [g for g in info.generations if g != info.location]
+        if info.storage not in FILE_STORAGE:
+            return False, "purge applies to file tables"
+        if info.partition_columns:
+            return self._purge_partitions(database, table, info)
+        old = [g for g in info.generations if g != info.location and self.location_exists(g, info.storage)]
+        if error := self._made_elsewhere(old):
+            return False, error
+        self._unset_props(database, table, [P_PREVIOUS])
         if not old:
             return True, None
         previous = info.properties.get(P_PREVIOUS)
         target = previous if previous in old else old[-1]
-        live, q = self.read(database, table), self.qualified(database, table)
-        self._unset_props(database, table, [P_PREVIOUS])
+        live, q = self._as_stored(database, table, self.read(database, table)), self.qualified(database, table)
         for g in old:
             self._writer(live if g == target else live.limit(0), info.storage, None).mode("overwrite").save(g)
         self.spark.sql(f"ALTER TABLE {q} SET LOCATION {_sql_str(target)}")
         self.spark.catalog.refreshTable(q)
         return True, None
 
+    def _made_elsewhere(self, folders: list[str]) -> str | None:
+        others = [f for f in folders if f not in self._made]
+        return f"not made in this run, delete by hand: {', '.join(others)}" if others else None
+
+    def _purge_partitions(self, database: str, table: str, info: TableInfo) -> tuple[bool, str | None]:
+        live = {self.qualify(unquote(d)) for d in {f.rsplit("/", 1)[0] for f in self.read(database, table).inputFiles()}}
+        copies = [(g, p) for g in info.generations for p in self.subfolders(g, len(info.partition_columns))]
+        old = [(g, p) for g, p in copies if f"{g}/{p}" not in live]
+        if error := self._made_elsewhere([*dict.fromkeys(f"{g}/{p}" if g not in self._made else g for g, p in old)]):
+            return False, error
+        self._unset_props(database, table, [P_PARTITION_UNDO])
+        for g, p in old:
+            self.discard(g, p)
+        return True, None
+
     def needs_purge(self, database: str, table: str) -> bool:
         """Whether the table was changed since its last purge."""
         info = self.info(database, table)
@@ -458,7 +518,7 @@ class Lake:
         before, after = Observation("before"), Observation("after")
         current = self.read(database, table).observe(before, F.count(F.lit(1)).alias("n"))
         kept = current.join(keys.select(*pk).distinct(), pk, "left_anti").select(*current.columns)
-        folder = f"{self.state_dir()}/pending/{self.catalog_db(database)}.{table}-{uuid.uuid4().hex[:12]}"
+        folder = self.new_folder(f"{self.state_dir()}/pending", f"{self.catalog_db(database)}.{table}")
         self._as_stored(database, table, kept).observe(after, F.count(F.lit(1)).alias("n")).write.parquet(folder)
         return folder, int(before.get["n"]), int(after.get["n"])
 
@@ -477,6 +537,7 @@ class Lake:
         self._set_props(database, table, {P_LAST_RUN: run_id})
         self._unset_props(database, table, [P_PENDING])
         self.spark.catalog.refreshTable(self.qualified(database, table))
+        self.discard(folder)
         return True
 
     def merge_delete(self, database: str, table: str, keys: DataFrame, run_id: str = "") -> tuple[int, int]:

@@ -1,6 +1,7 @@
 """Rewrites that must not lose rows, whatever the paths, partitions and stops. All rows are made up."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -46,18 +47,73 @@ def test_partitions_keep_their_text(spark, scratch):
     assert _ids(lake, "events") == []
 
 
-def test_purge_covers_tables_made_elsewhere_and_idle_runs(spark, scratch):
-    lake = Lake(spark, f"{scratch}/root", {"lake": "t_purge"})
-    spark.sql("CREATE DATABASE IF NOT EXISTS t_purge")
-    spark.createDataFrame(CLICKS, "id int, day date").write.option("path", f"{scratch}/elsewhere").saveAsTable("t_purge.clicks")
+def test_purge_after_an_idle_run_leaves_no_removed_row(spark, scratch):
+    lake = Lake(spark, scratch, {"lake": "t_purge"})
+    first = lake.create_file_table("lake", "clicks", spark.createDataFrame(CLICKS, "id int, day date"))
     removed = lake_jobs.removed_rows(lake, _dated())
     runs.run_policy(lake, _dated(), AS_OF)
-    assert spark.read.parquet(f"{scratch}/elsewhere").count() == 4
+    assert lake_jobs.stored_again(lake, "lake", "clicks", removed["lake.clicks"]).count() == 2
     runs.run_policy(lake, _dated(), AS_OF)  # finds nothing new
     [row] = lake_jobs.purge_previous_generation(lake, _dated(), removed).collect()
     assert (row.live_count, row.removed_rows_stored) == (2, 0)
-    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/elsewhere").collect()) == [3, 4]
-    assert _ids(lake, "clicks") == [3, 4]
+    assert sorted(r.id for r in spark.read.parquet(first).collect()) == [3, 4]
+    assert _ids(lake, "clicks") == [3, 4] and not lake.undo("lake", "clicks")[0]
+
+
+def test_purge_names_folders_made_elsewhere_and_leaves_them(spark, scratch):
+    lake = Lake(spark, f"{scratch}/root", {"lake": "t_foreign"})
+    spark.sql("CREATE DATABASE IF NOT EXISTS t_foreign")
+    spark.createDataFrame(CLICKS, "id int, day date").write.option("path", f"{scratch}/elsewhere").saveAsTable("t_foreign.clicks")
+    removed = lake_jobs.removed_rows(lake, _dated())
+    runs.run_policy(lake, _dated(), AS_OF)
+    [(_, live, ok, error)] = runs.purge_last_run(lake, _dated())
+    assert (live, ok) == (2, False) and f"{scratch}/elsewhere" in error
+    [row] = lake_jobs.purge_previous_generation(lake, _dated(), removed).collect()
+    assert (row.live_count, row.removed_rows_stored) == (2, 2)
+    assert spark.read.parquet(f"{scratch}/elsewhere").count() == 4
+
+
+def test_purge_deletes_old_copies_of_partitions(spark, scratch):
+    lake = Lake(spark, scratch, {"lake": "t_purge_parts"})
+    rows = [(1, "a:b"), (2, "a:b"), (3, "a:b"), (1, None), (1, "gone"), (9, "whole")]
+    first = lake.create_file_table("lake", "events", spark.createDataFrame(rows, "id int, part string"), partition_by=["part"])
+    for last in (1, 2):
+        policy = Policy.from_rules([Rule(1, "lake", "events", "parquet", filters=(f"id <= {last}",))])
+        runs.run_policy(lake, policy, AS_OF)
+    other = Lake(spark, scratch, {"lake": "t_purge_parts"})  # as a later process would be
+    assert other.purge("lake", "events")[0] is False
+    assert spark.read.parquet(first).count() == 6
+    assert runs.purge_last_run(lake, policy) == [("lake.events", 2, True, None)]
+    assert {(r.id, r.part) for r in lake.read("lake", "events").collect()} == {(3, "a:b"), (9, "whole")}
+    stored = [r.id for g in lake.info("lake", "events").generations for r in lake.read_generation("lake", "events", g).collect()]
+    assert sorted(stored) == [3, 9]
+    assert not lake.undo("lake", "events")[0]
+
+
+def test_saving_over_a_managed_table_keeps_its_files(spark, scratch):
+    lake = Lake(spark, scratch, {"lake": "t_managed"})
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS t_managed LOCATION '{scratch}/warehouse'")
+    clicks = spark.createDataFrame(CLICKS, "id int, day date")
+    clicks.write.saveAsTable("t_managed.clicks")
+    lake.save_table("lake", "clicks", clicks.where("id = 1"), 3)
+    assert _ids(lake, "clicks") == [1]
+    assert spark.read.parquet(f"{scratch}/warehouse/clicks").count() == 4
+
+
+def test_rewrites_keep_text_stored_as_bytes(spark, scratch):
+    lake = Lake(spark, scratch, {"lake": "t_bytes"}, bytes_as_text=True)
+    lake.create_file_table("lake", "files", spark.createDataFrame([(1, b"x"), (2, b"y")], "id int, name binary"))
+    runs.run_policy(lake, Policy.from_rules([Rule(1, "lake", "files", "parquet", filters=("name = 'x'",))]), AS_OF)
+    assert spark.read.parquet(lake.info("lake", "files").location).schema["name"].dataType.simpleString() == "binary"
+    assert [r.name for r in lake.read("lake", "files").collect()] == ["y"]
+
+
+def test_deletes_by_key_leave_no_copy_behind(spark, scratch):
+    lake = Lake(spark, scratch, {"lake": "t_copies"})
+    lake.create_keyed_table("lake", "accounts", spark.createDataFrame([(i,) for i in range(9)], "id int"), ["id"])
+    assert lake.delete_by_key("lake", "accounts", spark.createDataFrame([(1,), (2,)], "id int")) == (9, 7)
+    assert _ids(lake, "accounts") == [0, 3, 4, 5, 6, 7, 8]
+    assert not any((Path(scratch) / "_lethe/pending").iterdir())
 
 
 def test_one_bad_rule_leaves_other_trees_alone(spark, scratch, monkeypatch):
