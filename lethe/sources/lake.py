@@ -14,7 +14,7 @@ deleting keys: the kept rows are written to a folder beside the table, which is
 recorded, and then over the table's own location. If that last write is cut
 short, the next use of the table for a run repeats it from the folder.
 
-Only folders that the same ``Lake`` object made are ever deleted or overwritten.
+Apart from that, only folders that the same ``Lake`` object made are deleted or overwritten.
 What earlier processes or other tools wrote is named to the caller instead.
 
 What lethe knows about a table is kept in table properties:
