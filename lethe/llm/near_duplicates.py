@@ -4,12 +4,13 @@
    number of occurrences; every arrival falls on a random register, and a register keeps the shingle that came first. A
    shingle drops out once its next arrival is later than all registers' first ones. Two texts agree in a register with
    their probability Jaccard similarity.
-2. Registers are taken together in bands; texts that agree in a whole band share a bucket. A text's centrality is the
-   size of all its buckets together. In every bucket the most central text leads, and the others are compared with
-   it alone, so the pairs grow with the texts and not with the squares of groups. In a group of edited copies the text
-   they derive from is the most central; a text that resembles another copy more meets it in buckets of their own.
+2. Registers are taken together in bands; texts that agree in a whole band share a bucket.
 3. Pairs with an exact Jaccard similarity of their shingle sets of at least `similarity` are links, and connected
-   texts are one class.
+   texts are one class. All texts of a bucket are compared unless they are connected already:
+   a. with the bucket's most central text, the one whose buckets are largest together. In a group of edited copies this
+      is the text they derive from, if it is there, and one comparison for each copy connects the group;
+   b. with a text drawn for each bucket, which connects most of a group that has no such text;
+   c. in the buckets still in several parts, every text with every text of other parts, in blocks of bounded size.
 
 Equal texts are one node from the start, however many documents have them. Null and empty texts are classes of their own.
 """
@@ -29,6 +30,8 @@ from lethe.llm.shingles import chunks, mixed, shingle_hashes, shingle_sets
 #: Bands of a signature and registers of a band: a pair of similarity 0.8 shares a bucket with probability 0.9997.
 BANDS, ROWS = 20, 5
 SIMILARITY = 0.8
+#: Bytes of shingle sets on either side of a block in which all texts are compared.
+BLOCK_BYTES = 4_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,26 +96,76 @@ def set_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([jaccard(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs (node, leader) from `nodes` with columns node and keys; each pair once."""
+def members(nodes: DataFrame) -> DataFrame:
+    """The buckets with several texts: bucket, node and the bucket's size, from `nodes` with columns node and keys."""
     member = nodes.select("node", F.explode("keys").alias("bucket"))
     sizes = member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    member = member.join(sizes, "bucket").checkpoint()
-    central = member.groupBy("node").agg(F.sum("size").alias("central"))
-    ranked = member.select("bucket", "node").join(central, "node").select("bucket", "node", "central")
-    leaders = ranked.groupBy("bucket").agg(F.max(F.struct("central", "node")).alias("best")).select("bucket", F.col("best.node").alias("leader"))
-    return member.select("bucket", "node").join(leaders, "bucket").where("node <> leader").select("node", "leader").distinct()
+    return member.join(sizes, "bucket").checkpoint()
+
 
+def led(member: DataFrame, rank: Column) -> DataFrame:
+    """The members without their buckets' leaders, the texts of the highest rank; `apart` where the two are not connected yet."""
+    best = member.groupBy("bucket").agg(F.max(F.struct(rank.alias("rank"), "node", "root")).alias("best"))
+    rest = member.join(best, "bucket").where("node <> best.node")
+    return rest.select("bucket", "node", F.col("best.node").alias("leader"), (F.col("root") != F.col("best.root")).alias("apart")).checkpoint()
 
-def verified(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose texts are as similar as asked for; `texts` has columns node and text, a node once or more."""
-    wanted = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    sets = texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]).select("node", shingle_set("text").alias("shingles")).checkpoint()
-    both = pairs.join(sets, "node").withColumnRenamed("shingles", "own")
+
+def verified(sets: DataFrame, rest: DataFrame, similarity: float) -> DataFrame:
+    """Members and leaders as similar as asked for: node, leader. `sets` has columns node and shingles."""
+    both = rest.where("apart").select("node", "leader").distinct().join(sets, "node").withColumnRenamed("shingles", "own")
     both = both.join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("other")), "leader")
     return both.where(set_similarity("own", "other") >= similarity).select("node", "leader")
 
 
+def apart(member: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members, with their roots, of the buckets whose texts are not all connected."""
+    known = member.select("bucket", "node").join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    several = known.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+    return known.join(several, "bucket", "left_semi").checkpoint()
+
+
+def block_links(block: pa.Table, similarity: float) -> pa.Table:
+    """Links between a block's guests and its residents; as many as it takes to connect what is similar."""
+    guest, root = block["guest"].to_numpy(), np.array(block["root"].combine_chunks().dictionary_encode().indices)
+    sets = [np.frombuffer(x.as_buffer(), "<u4") for x in block["shingles"]]
+    nodes, home, found = block["node"].to_pylist(), np.flatnonzero(~guest), []
+    if len(home):
+        sizes = np.array([len(sets[i]) for i in home])
+        known, at = np.unique(np.concatenate([sets[i] for i in home]), return_inverse=True)
+        starts, shared = np.append(0, np.cumsum(sizes)[:-1]), np.zeros(len(known), np.int64)
+        for i in np.flatnonzero(guest):
+            if (root[home] == root[i]).all():
+                continue
+            own = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
+            own = own[known[own] == sets[i]]
+            shared[own] = 1
+            both = np.add.reduceat(shared[at], starts)
+            shared[own] = 0
+            close = home[(both / (len(sets[i]) + sizes - both) >= similarity) & (root[home] != root[i])]
+            joined, first = np.unique(root[close], return_index=True)
+            found += [(nodes[i], nodes[j]) for j in close[first]]
+            root[np.isin(root, joined)] = root[i]
+    return pa.table({"node": pa.array([x for x, _ in found], pa.binary()), "leader": pa.array([y for _, y in found], pa.binary())})
+
+
+def all_links(member: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (node, leader) that connect all similar texts of each bucket; `member` has columns bucket, node and root.
+
+    Texts outside a bucket's largest part are guests of all its blocks of residents. Both sides are dealt out by bytes,
+    so a block's size does not depend on the bucket's.
+    """
+    sized = member.join(sets.select("node", F.octet_length("shingles").alias("bytes")), "node")
+    parts = sized.groupBy("bucket", "root").agg(F.sum("bytes").alias("bytes"))
+    whole = parts.groupBy("bucket").agg(F.sum("bytes").alias("all"), F.max(F.struct("bytes", "root")).alias("most"))
+    blocks = whole.select("bucket", F.col("most.root").alias("largest"), F.ceil(F.col("all") / BLOCK_BYTES).alias("homes"), F.ceil((F.col("all") - F.col("most.bytes")) / BLOCK_BYTES).alias("groups"))
+    dealt = member.join(blocks, "bucket").withColumn("draw", F.xxhash64("node"))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    residents = dealt.select("bucket", "node", "root", F.lit(False).alias("guest"), F.pmod("draw", "homes").alias("home"), each("groups").alias("group"))
+    guests = dealt.where("root <> largest").select("bucket", "node", "root", F.lit(True).alias("guest"), each("homes").alias("home"), F.pmod("draw", "groups").alias("group"))
+    full = residents.union(guests).join(sets, "node")
+    return full.groupBy("bucket", "home", "group").applyInArrow(lambda block: block_links(block, similarity), "node binary, leader binary")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node is connected with: node, root.
 
@@ -130,6 +183,28 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The roots after more links."""
+    links = links.checkpoint()
+    return roots if links.isEmpty() else connected(roots.select("node", F.col("root").alias("leader")).union(links))
+
+
+def linked(texts: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """The smallest node that each text with near duplicates is connected with: node, root.
+
+    `texts` has columns node and text, a node once or more; `nodes` has each node once, and its keys.
+    """
+    member = members(nodes)
+    central = member.groupBy("node").agg(F.sum("size").alias("central"))
+    wanted = texts.join(central, "node", "left_semi").dropDuplicates(["node"])
+    sets = wanted.select("node", shingle_set("text").alias("shingles")).checkpoint()
+    rest = led(member.select("bucket", "node", F.col("node").alias("root")).join(central, "node"), F.col("central"))
+    roots = connected(verified(sets, rest, similarity).checkpoint())
+    rest = led(apart(rest, roots), F.xxhash64("bucket", "node"))
+    roots = joined(roots, verified(sets, rest, similarity))
+    return joined(roots, all_links(apart(rest, roots), sets, similarity))
+
+
 def classes(documents: DataFrame, key: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
     """Every document's class: `key`, class_id (the smallest key in the class) and n_texts (its different texts).
 
@@ -139,8 +214,7 @@ def classes(documents: DataFrame, key: str, text: str, similarity: float = SIMIL
     rows = documents.select(F.col(key).alias("key"), content.alias("node"), F.col(text).alias("text"))
     texts = rows.where("node IS NOT NULL").select("node", "text")
     nodes = texts.select("node", band_keys("text").alias("keys")).dropDuplicates(["node"]).checkpoint()
-    pairs = candidates(nodes).checkpoint()
-    roots = connected(verified(texts, pairs, similarity).checkpoint())
+    roots = linked(texts, nodes, similarity)
     named = rows.select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     ids = named.where("root IS NOT NULL").groupBy("root").agg(F.min("key").alias("class_id"), F.count_distinct("node").alias("n_texts"))
     found = named.join(ids, "root", "left")

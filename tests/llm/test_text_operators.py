@@ -152,3 +152,24 @@ def test_near_duplicates_equal_brute_force(spark):
     kept = near_duplicates.one_of_each(rows, "doc_id", "text")
     assert sorted(r.doc_id for r in kept.collect()) == [0, *range(22, len(texts))] and kept.columns == rows.columns
     assert near_duplicates.classes(rows.limit(0), "doc_id", "text").count() == 0
+
+
+def test_edited_copies_without_their_original_are_one_class(spark):
+    draw, base, texts = random.Random(3), words(304, 7), []
+    for i in range(1500):
+        copy = list(base)
+        for at in draw.sample(range(304), 4):
+            copy[at] = f"edit{i}x{at}"
+        texts.append(" ".join(copy))
+    found = near_duplicates.classes(documents(spark, texts), "doc_id", "text")
+    assert found.select("class_id").distinct().count() == 1
+
+
+def test_blocks_link_what_is_similar(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 1000)
+    sets = {i: set(range(i * 10, i * 10 + 100)) for i in range(20)} | {i: set(range(i * 1000, i * 1000 + 100)) for i in range(20, 30)}
+    name = lambda i: bytes([i]) * 16
+    rows = spark.createDataFrame([(name(i), np.array(sorted(s), "<u4").tobytes()) for i, s in sets.items()], "node binary, shingles binary")
+    member = rows.select(F.lit(1).alias("bucket"), "node", F.col("node").alias("root"))
+    roots = near_duplicates.connected(near_duplicates.all_links(member, rows, 0.8).checkpoint())
+    assert {(bytes(r.node), bytes(r.root)) for r in roots.collect()} == {(name(i), name(0)) for i in range(20)}
