@@ -1,9 +1,9 @@
 """Classes of near-duplicate documents by ProbMinHash.
 
-1. Every text becomes a signature. Its shingles arrive in a Poisson process each, at a rate equal to the shingle's
-   number of occurrences; every arrival falls on a random register, and a register keeps the shingle that came first. A
-   shingle drops out once its next arrival is later than all registers' first ones. Two texts agree in a register with
-   their probability Jaccard similarity.
+1. Every text becomes a signature. Its different shingles arrive in a Poisson process each, all at the same rate; every
+   arrival falls on a random register, and a register keeps the shingle that came first. A shingle drops out once its
+   next arrival is later than all registers' first ones. Two texts agree in a register with the Jaccard similarity of
+   their shingle sets, however often a shingle repeats within a text.
 2. Registers are taken together in bands; texts that agree in a whole band share a bucket.
 3. Pairs with an exact Jaccard similarity of their shingle sets of at least `similarity` are links, and connected
    texts are one class. All texts of a bucket are compared unless they are connected already:
@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
 from lethe.llm.shingles import chunks, mixed, shingle_hashes, shingle_sets
 
-#: Bands of a signature and registers of a band: a pair of similarity 0.8 shares a bucket with probability 0.9997.
+#: Bands of a signature and registers of a band: a pair of similarity 0.8 shares a bucket with probability 0.9996.
 BANDS, ROWS = 20, 5
 SIMILARITY = 0.8
 #: Bytes of shingle sets on either side of a block in which all texts are compared.
@@ -40,17 +40,17 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray, registers: int = BANDS *
     texts = len(offsets) - 1
     owner = np.repeat(np.arange(texts), np.diff(offsets))
     # Equal shingles of one text come together under a key of both.
-    _, first, counts = np.unique(mixed(hashes + mixed(owner.astype(np.uint64) + _STEP)), return_index=True, return_counts=True)
-    shingle, owner, rate = hashes[first], owner[first], counts.astype(float)
+    _, first = np.unique(mixed(hashes + mixed(owner.astype(np.uint64) + _STEP)), return_index=True)
+    shingle, owner = hashes[first], owner[first]
     earliest, holder = np.full(texts * registers, np.inf), np.zeros(texts * registers, np.uint64)
     state, time = shingle.copy(), np.zeros(len(shingle))
     while len(shingle):
         state = state + _STEP
         draw = mixed(state)
-        time = time - np.log(((draw >> np.uint64(12)).astype(float) + 0.5) / 2.0**52) / rate
+        time = time - np.log(((draw >> np.uint64(12)).astype(float) + 0.5) / 2.0**52)
         last = earliest.reshape(texts, registers).max(1)
         going = time < last[owner]
-        shingle, owner, rate, state, time = shingle[going], owner[going], rate[going], state[going], time[going]
+        shingle, owner, state, time = shingle[going], owner[going], state[going], time[going]
         at = owner * registers + (mixed(draw[going] ^ _STEP) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(earliest, at, time)
         won = earliest[at] == time

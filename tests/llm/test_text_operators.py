@@ -165,6 +165,12 @@ def test_edited_copies_without_their_original_are_one_class(spark):
     assert found.select("class_id").distinct().count() == 1
 
 
+def test_copies_that_differ_in_repeats_are_one_class(spark):
+    texts = [" ".join(words(270, s) + words(26, s + 100) * n) for s in range(1, 31) for n in (2, 21)]
+    found = near_duplicates.classes(documents(spark, texts), "doc_id", "text")
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i - i % 2 for i in range(60)}
+
+
 def test_blocks_link_what_is_similar(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 1000)
     sets = {i: set(range(i * 10, i * 10 + 100)) for i in range(20)} | {i: set(range(i * 1000, i * 1000 + 100)) for i in range(20, 30)}
