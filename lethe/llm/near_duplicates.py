@@ -205,17 +205,26 @@ def linked(texts: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     return joined(roots, all_links(apart(rest, roots), sets, similarity))
 
 
+def digest(text: str) -> Column:
+    """What equal texts share; null for null and empty texts."""
+    return F.when(F.col(text) != "", F.unhex(F.md5(F.col(text))))
+
+
+def rooted(documents: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
+    """Every document's key, node and root: its text's digest and the one its class is known by."""
+    rows = documents.select(F.col(key).alias("key"), digest(text).alias("node"), F.col(text).alias("text"))
+    texts = rows.where("node IS NOT NULL").select("node", "text")
+    nodes = texts.select("node", band_keys("text").alias("keys")).dropDuplicates(["node"]).checkpoint()
+    roots = linked(texts, nodes, similarity)
+    return rows.select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+
+
 def classes(documents: DataFrame, key: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
     """Every document's class: `key`, class_id (the smallest key in the class) and n_texts (its different texts).
 
     Documents with a null key and a text are compared like others; a class with null keys only has a null id.
     """
-    content: Column = F.when(F.col(text) != "", F.unhex(F.md5(F.col(text))))
-    rows = documents.select(F.col(key).alias("key"), content.alias("node"), F.col(text).alias("text"))
-    texts = rows.where("node IS NOT NULL").select("node", "text")
-    nodes = texts.select("node", band_keys("text").alias("keys")).dropDuplicates(["node"]).checkpoint()
-    roots = linked(texts, nodes, similarity)
-    named = rows.select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    named = rooted(documents, key, text, similarity)
     ids = named.where("root IS NOT NULL").groupBy("root").agg(F.min("key").alias("class_id"), F.count_distinct("node").alias("n_texts"))
     found = named.join(ids, "root", "left")
     alone = F.col("root").isNull()
@@ -225,9 +234,11 @@ def classes(documents: DataFrame, key: str, text: str, similarity: float = SIMIL
 def one_of_each(documents: DataFrame, key: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
     """The documents without near duplicates: of every class the document with the smallest key stays.
 
-    Documents with a null key all stay, as do those with a null or empty text. Rows that repeat a key stay once.
+    Documents with a null key all stay, as do those with a null or empty text. Different texts with the same key are
+    different documents; rows that repeat both key and text stay once.
     """
-    found = classes(documents.where(F.col(key).isNotNull()), key, text, similarity)
-    dropped = found.where(F.col("class_id") != F.col(key)).select(F.col(key).alias("a dropped key")).distinct()
-    rest = documents.join(dropped, F.col(key) == F.col("a dropped key"), "left_anti")
-    return rest.where(F.col(key).isNotNull()).dropDuplicates([key]).union(rest.where(F.col(key).isNull()))
+    named = rooted(documents.where(F.col(key).isNotNull()), key, text, similarity).where("root IS NOT NULL")
+    first = named.groupBy("root").agg(F.min(F.struct("key", "node")).alias("first"))
+    dropped = named.join(first, "root").where(F.struct("key", "node") != F.col("first")).select(F.col("key").alias("a dropped key"), F.col("node").alias("a dropped text")).distinct()
+    rest = documents.join(dropped, (F.col(key) == F.col("a dropped key")) & (digest(text) == F.col("a dropped text")), "left_anti")
+    return rest.where(F.col(key).isNotNull()).dropDuplicates([key, text]).union(rest.where(F.col(key).isNull()))

@@ -154,6 +154,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.classes(rows.limit(0), "doc_id", "text").count() == 0
 
 
+def test_different_texts_with_one_key_both_stay(spark):
+    a, b, c = (" ".join(words(100, s)) for s in (1, 2, 3))
+    rows = spark.createDataFrame([(1, a), (2, a), (2, b), (2, b), (3, c), (3, b), (4, ""), (4, None)], "doc_id bigint, text string")
+    kept = near_duplicates.one_of_each(rows, "doc_id", "text").collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == sorted([(1, a), (2, b), (3, c), (4, ""), (4, "")])
+
+
 def test_edited_copies_without_their_original_are_one_class(spark):
     draw, base, texts = random.Random(3), words(304, 7), []
     for i in range(1500):
