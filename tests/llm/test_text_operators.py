@@ -142,6 +142,23 @@ def test_mix_meets_the_targets(spark):
     assert mixing.mix(table.limit(0), F.col("id"), F.lit(1), labels).count() == 0
 
 
+def test_raking_goes_on_until_weights_settle(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    tokens = np.array([draw.dirichlet(np.ones(8)) * 0.01 + 0.99 * (np.arange(8) == i % 8) for i in range(12)]) * draw.lognormal(15, 1.5, (12, 1))
+    goals = [np.sqrt(tokens.sum(i, keepdims=True)) for i in (1, 0)]
+    weight = tokens / 2
+    for _ in range(20_000):
+        for i, goal in zip((1, 0), goals):
+            weight = np.minimum(weight * goal / goal.sum() * tokens.sum() / 2 / weight.sum(i, keepdims=True), tokens)
+    cells = spark.createDataFrame([(i, str(j) if j else None, float(tokens[i, j])) for i in range(12) for j in range(8)], "source int, lang string, tokens double")
+    raked = lambda cells: {(r.source, int(r.lang or 0)): r.weight for r in mixing.rake(cells, {x: mixing.tempered(cells, x, 0.5) for x in ("source", "lang")}, 0.5).collect()}
+    assert all(abs(w - weight[at]) < 0.01 * tokens[at] for at, w in raked(cells).items())
+    even = cells.withColumn("tokens", F.lit(100.0) + F.col("source"))
+    at_once = raked(even)
+    monkeypatch.setattr(mixing, "ONE_TASK_CELLS", 0)
+    assert raked(even) == pytest.approx(at_once, rel=0.001)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = words(400, 5)
     copies = [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(0, 400, 20)]
