@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
     """Draws about half the corpus, with sources, languages and forms evened out."""
     prepare(spark)
     labels = {"source": F.col("source"), "lang": F.col("lang"), "form": form(F.col("text"))}
-    return mixing.mix(documents, F.col("doc_id"), F.octet_length("text") / 4, labels).where("mix.kept").select(*own(documents))
+    return mixing.mix(documents, F.col("doc_id"), bpe.count(F.col("text"), tokenizer("word_bpe_49k.json")), labels).where("mix.kept").select(*own(documents))
 
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -92,6 +92,8 @@ def mix(documents: DataFrame, key: Column, tokens: Column, labels: dict[str, Col
     """
     weight = F.greatest(F.coalesce(tokens.cast("double"), F.lit(0.0)), F.lit(0.0))
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "mix"]).alias("row"), F.struct(*[c.alias(name) for name, c in labels.items()]).alias("cell"), weight.alias("tokens"), F.xxhash64(key, F.lit(seed)).alias("draw"))
+    # Rows are used twice, and counting tokens is dear.
+    rows = rows.checkpoint()
     cells = rows.groupBy("cell").agg(F.sum("tokens").alias("tokens")).select("cell.*", "tokens").checkpoint()
     raked = rake(cells, {name: tempered(cells, name, power) for name in labels}, part)
     chances = raked.select(F.struct(*labels).alias("other"), F.coalesce(F.try_divide("weight", "tokens"), F.lit(0.0)).alias("probability"))

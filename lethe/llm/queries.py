@@ -81,8 +81,8 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     documents = table(spark, folder, "documents")
     labels = {"source": F.col("source"), "lang": F.col("lang"), "form": form(F.col("text"))}
-    rows = documents.select("doc_id", F.struct(*[c.alias(n) for n, c in labels.items()]).alias("labels"), F.octet_length("text").alias("bytes"))
-    mixed = mixing.mix(rows, F.col("doc_id"), F.col("bytes") / 4, {n: F.col(f"labels.{n}") for n in labels})
+    rows = documents.select("doc_id", F.struct(*[c.alias(n) for n, c in labels.items()]).alias("labels"), bpe.count(F.col("text"), tokenizer("word_bpe_49k.json")).alias("n_tokens"))
+    mixed = mixing.mix(rows, F.col("doc_id"), F.col("n_tokens"), {n: F.col(f"labels.{n}") for n in labels})
     return mixed.select("doc_id", "mix.*")
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lethe.llm import bpe, chat, language, lines, mixing, near_duplicates, nearest, quality, sketch, token_counts
+from lethe.llm import bpe, chat, language, lines, mixing, near_duplicates, nearest, quality, queries, sketch, token_counts
 
 ODD = [None, "", " \n\t ", "!!! ...", "x", "Été à l'ÎLE, it's 123", "<|endoftext|>a<|endoftext|>", "aaaaaaa aaa", "word " * 30_000, "word " * 30_000, "ΑΣ ΣΑΣ 漢字 👍🏽"]
 SCHEMA = "doc_id bigint, text string, ids string, n_dropped string, `a.b` int"
@@ -159,6 +159,13 @@ def test_raking_goes_on_until_weights_settle(spark, monkeypatch):
     assert raked(even) == pytest.approx(at_once, rel=0.001)
 
 
+def test_mix_weighs_documents_by_their_tokens(spark, scratch):
+    rows = [(i, t, "s", "xx") for i, t in enumerate(ODD)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    library = Tokenizer.from_file(path("word_bpe_49k.json"))
+    assert {r.doc_id: r.tokens for r in queries.document_mix(spark, scratch).collect()} == {i: len(library.encode(t or "").ids) for i, t in enumerate(ODD)}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = words(400, 5)
     copies = [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(0, 400, 20)]
