@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lethe.llm import bpe, language, lines, mixing, near_duplicates, quality, token_counts
+from lethe.llm import approximate, bpe, language, lines, mixing, near_duplicates, quality, token_counts
 from lethe.sources.workspace import checkpoint_root, new_folder
 
 
@@ -90,3 +90,10 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates."""
     checkpoint_root(spark)
     return near_duplicates.classes(table(spark, folder, "documents"), "doc_id", "text")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors, as far as found, for one vector in a hundred."""
+    checkpoint_root(spark)
+    vectors = table(spark, folder, "embeddings")
+    return approximate.nearest(vectors.where("vec_id % 100 = 0"), vectors, "vec_id", "embedding", 10)
