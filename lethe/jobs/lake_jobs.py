@@ -278,6 +278,25 @@ def partitioned_rows_per_partition(lake: Lake, policy: Policy, rule_id: int = 1,
     return lake.read(r.database, r.table).groupBy(*info.partition_columns).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def undo_and_redo_partitions(lake: Lake, policy: Policy, rule_id: int = 1, as_of=REPORT_DATE) -> DataFrame:
+    """Retire a table partitioned by day, undo that and undo the undo; rows per partition before and after each step."""
+    r = policy.rules[rule_id]
+    [day] = lake.info(r.database, r.table).partition_columns
+
+    def counted(name: str) -> DataFrame:
+        return lake.read(r.database, r.table).groupBy(day).agg(F.count(F.lit(1)).alias(name)).checkpoint()
+
+    steps = [counted("original_count")]
+    runs.run_policy(lake, policy.subset([rule_id]), as_of)
+    steps.append(counted("retired_count"))
+    for name in ("undone_count", "redone_count"):
+        done, error = lake.undo(r.database, r.table)
+        if not done:
+            raise RuntimeError(error)
+        steps.append(counted(name))
+    return reduce(lambda found, step: found.join(step, day, "left"), steps).fillna(0)
+
+
 def _kept_rows(lake: Lake, policy: Policy, rule_id: int, as_of) -> DataFrame:
     sel = Selector(lake, policy.subset([rule_id]), [rule_id], as_of, holds=False)
     flagged, cols = sel.flagged(policy.rules[rule_id].table_name)

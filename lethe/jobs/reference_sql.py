@@ -136,3 +136,19 @@ CLICKS_PURGED_PER_DAY = (
         f"CAST(0 AS BIGINT) AS removed_rows_stored FROM (SELECT ingest_day, coalesce({auto_day('event_time_ms')} < 20089, false) "
         "AS gone FROM web_events) GROUP BY ingest_day HAVING bool_or(gone)"
     )
+
+# Keys left in three linked keyed tables after an erasure of the accounts that asked for it.
+KEYS_LEFT_AFTER_ERASURE = """
+WITH gone AS (SELECT account_id FROM accounts WHERE lower(trim(status)) = 'erasure_requested'),
+  gone_visitors AS (SELECT visitor_id, site_code FROM visitors SEMI JOIN gone USING (account_id))
+SELECT 'accounts' AS table_name, CAST(account_id AS VARCHAR) AS row_key FROM accounts ANTI JOIN gone USING (account_id)
+UNION ALL SELECT 'visitors', CAST(visitor_id AS VARCHAR) FROM visitors ANTI JOIN gone USING (account_id)
+UNION ALL SELECT 'visitor_traits', trait_id FROM visitor_traits ANTI JOIN gone_visitors USING (visitor_id, site_code)
+"""
+
+# Per ingest day: clicks before a run, after it, after its undo and after the undo of that.
+CLICKS_PER_DAY_UNDONE_AND_REDONE = f"""
+SELECT ingest_day, count(*) AS original_count, count(*) FILTER (WHERE NOT gone) AS retired_count, count(*) AS undone_count,
+  count(*) FILTER (WHERE NOT gone) AS redone_count
+FROM (SELECT ingest_day, coalesce({auto_day('event_time_ms')} < 20089, false) AS gone FROM web_events) GROUP BY ingest_day
+"""

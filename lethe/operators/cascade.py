@@ -9,7 +9,9 @@ aggregation collapses hot keys before the exchange).
 No broadcast is forced: a first run can select most of a table. Spark's
 adaptive execution measures the key set at run time, broadcasts it when it is
 small and otherwise splits skewed child partitions (one hot key can hold a
-large share of the child) across several tasks.
+large share of the child) across several tasks. It can only do so if the keys
+are read from storage or a checkpoint: an aggregate between the key set's
+shuffle and the join would need whole partitions.
 """
 
 from __future__ import annotations

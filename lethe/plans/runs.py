@@ -273,7 +273,7 @@ def _run(
 
     def materialize(rid: int, keys: DataFrame) -> DataFrame:
         if dry_run:
-            return keys
+            return keys.checkpoint()
         if not resumed:
             (keys if rid in stopped_by_hold else with_waiting(rid, keys)).write.parquet(f"{keys_dir}/keys/rule_{rid}")
         return stored_keys(lake, run_id, rid)

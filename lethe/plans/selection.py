@@ -5,7 +5,9 @@ selector is built. A child rule selects from its parent *rule's own*
 selection, recursively, through the parent's distinct link keys. Key sets can
 be handed to a ``materialize`` hook (a run writes them to durable storage
 before changing any table, so that tables that feed each other in a cycle
-still see their pre-run contents and a stopped run can be resumed).
+still see their pre-run contents and a stopped run can be resumed). Without
+one they are checkpointed: Spark splits a hot or null key of the child among
+tasks only where the keys' side comes from storage, not from an aggregate.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from lethe.functions.dates import DateColumn, cutoff_date, to_date
 from lethe.operators.cascade import flag_by_keys, link_keys, pairs, semi_join_keys
 from lethe.operators.select import predicate_flag, predicate_hit
 from lethe.plans.policy import Policy, Rule
+from lethe.sources.workspace import checkpoint_root
 
 REMOVED = "__lethe_removed"
 
@@ -100,9 +103,9 @@ class Selector:
         if rid not in self._keys:
             r = self.rule(rid)
             keys = link_keys(self.selected(r.parent_rule_id), pairs(r.join_parent, r.join_self), tag=f"r{rid}")
-            if self.materialize is not None:
-                keys = self.materialize(rid, keys)
-            self._keys[rid] = keys
+            if self.materialize is None:
+                checkpoint_root(keys.sparkSession)
+            self._keys[rid] = self.materialize(rid, keys) if self.materialize else keys.checkpoint()
         return self._keys[rid]
 
     def flag(self, rid: int, df: DataFrame) -> tuple[DataFrame, Column]:

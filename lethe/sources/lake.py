@@ -44,6 +44,7 @@ P_GENERATIONS = "lethe.generations"
 P_PREVIOUS = "lethe.previous_location"
 P_LAST_RUN = "lethe.last_run"
 P_PARTITION_UNDO = "lethe.partition_undo"
+P_PARTITION_PENDING = "lethe.partition_undo_pending"
 P_PENDING = "lethe.pending_rewrite"
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -422,15 +423,15 @@ class Lake:
         cols = info.partition_columns
         old = self._partition_dirs(database, table, [spec for spec, _ in changed])
         specs = [(tuple(spec[c] for c in cols), left) for spec, left in changed]
-        undo_path = f"{self.state_dir()}/partition_undo/{self.catalog_db(database)}.{table}/{run_id or uuid.uuid4().hex[:12]}"
-        undo = [(json.dumps(dict(zip(cols, k))), old.get(k)) for k, _ in specs]
-        self.spark.createDataFrame(undo, "spec string, location string").coalesce(1).write.mode("append").json(undo_path)
-        self._set_props(database, table, {P_PARTITION_UNDO: undo_path})
+        # A run that is finished after a stop adds to its record.
+        path = f"{self.state_dir()}/partition_undo/{self.catalog_db(database)}.{table}/{run_id or uuid.uuid4().hex[:12]}"
+        self._record_partitions(cols, {k: old.get(k) for k, _ in specs}, path)
+        self._set_props(database, table, {P_PARTITION_UNDO: path})
+        self._unset_props(database, table, [P_PARTITION_PENDING])
         q = self.qualified(database, table)
         for k, left in specs:
             if left:
-                folder = "/".join(f"{c}={NULL_PARTITION if v is None else escape_partition_value(v)}" for c, v in zip(cols, k))
-                self.spark.sql(f"ALTER TABLE {q} {partition_spec(cols, k)} SET LOCATION {_sql_str(f'{loc}/{folder}')}")
+                self.spark.sql(f"ALTER TABLE {q} {partition_spec(cols, k)} SET LOCATION {_sql_str(f'{loc}/{self._partition_folder(cols, k)}')}")
         self._drop_partitions(q, cols, [k for k, left in specs if not left])
         self._set_props(database, table, {P_LAST_RUN: run_id})
         self.spark.catalog.refreshTable(q)
@@ -468,28 +469,46 @@ class Lake:
             if body:
                 self.spark.sql(f"ALTER TABLE {q} ADD IF NOT EXISTS {body}")
 
+    def _record_partitions(self, cols: list[str], locations: dict[tuple, str | None], path: str) -> None:
+        """Write down where partitions lie (None: nowhere)."""
+        rows = [(json.dumps(dict(zip(cols, k))), location) for k, location in locations.items()]
+        self.spark.createDataFrame(rows, "spec string, location string").coalesce(1).write.mode("append").json(path)
+
     def _undo_partitions(self, database: str, table: str, info: TableInfo) -> tuple[bool, str | None]:
-        path = info.properties.get(P_PARTITION_UNDO)
+        """Point partitions back at the folders recorded for undo, and record the present ones, so that the next undo redoes.
+
+        Nothing changes unless all these folders exist. An undo that stopped part-way is finished first, and only that.
+        """
+        q, cols = self.qualified(database, table), info.partition_columns
+        pending = json.loads(info.properties.get(P_PARTITION_PENDING, "null"))
+        path = pending[0] if pending else info.properties.get(P_PARTITION_UNDO)
         if not path:
             return False, "no previous generation recorded"
-        q = self.qualified(database, table)
-        cols = info.partition_columns
-        rows = self.spark.read.json(path).collect()
-        specs, back = [], []
-        for r in rows:
-            spec = json.loads(r.spec)
-            if r.location is None:
-                return False, f"previous partition location {r.location} no longer exists"
-            k = tuple(spec[c] for c in cols)
-            specs.append(k)
-            back.append((k, r.location))
-        self._drop_partitions(q, cols, specs)
-        self._add_partitions(q, cols, back)
-        self._unset_props(database, table, [P_PARTITION_UNDO])
-        self._set_props(database, table, {P_LAST_RUN: "undo"})
+        rows = self.spark.read.schema("spec string, location string").json(path).collect()
+        target = {tuple(json.loads(r.spec)[c] for c in cols): r.location for r in rows}
+        for location in filter(None, target.values()):
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+            if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
+                return False, f"previous partition location {location} no longer exists"
+        if not pending:
+            present = self._partition_dirs(database, table, [dict(zip(cols, k)) for k in target])
+            pending = [path, self.new_folder(f"{self.state_dir()}/partition_undo/{self.catalog_db(database)}.{table}", "undone")]
+            self._record_partitions(cols, {k: present.get(k) for k in target}, pending[1])
+            self._set_props(database, table, {P_PARTITION_PENDING: json.dumps(pending)})
+        listed = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {q}").collect()}
+        for k in [k for k, location in target.items() if location and self._partition_folder(cols, k) in listed]:
+            self.spark.sql(f"ALTER TABLE {q} {partition_spec(cols, k)} SET LOCATION {_sql_str(target[k])}")
+        self._add_partitions(q, cols, [(k, location) for k, location in target.items() if location and self._partition_folder(cols, k) not in listed])
+        self._drop_partitions(q, cols, [k for k, location in target.items() if not location])
+        self._set_props(database, table, {P_PARTITION_UNDO: pending[1], P_LAST_RUN: "undo"})
+        self._unset_props(database, table, [P_PARTITION_PENDING])
         self.spark.catalog.refreshTable(q)
         return True, None
 
+    @staticmethod
+    def _partition_folder(cols: list[str], values: tuple) -> str:
+        return "/".join(f"{c}={NULL_PARTITION if v is None else escape_partition_value(v)}" for c, v in zip(cols, values))
+
     # ------------------------------------------------------------------ keyed tables
     def delete_by_key(self, database: str, table: str, keys: DataFrame, run_id: str = "") -> tuple[int, int]:
         """Delete rows whose primary key is in ``keys``, in place (location unchanged).
@@ -528,8 +547,11 @@ class Lake:
         self.recover(database, table)
 
     def recover(self, database: str, table: str) -> bool:
-        """Finish a keyed table's recorded rewrite, if one is pending."""
-        pending = self.info(database, table).properties.get(P_PENDING)
+        """Finish what stopped part-way: a keyed table's recorded rewrite, or a partitioned table's undo."""
+        properties = self.info(database, table).properties
+        if P_PARTITION_PENDING in properties:
+            return self.undo(database, table)[0]
+        pending = properties.get(P_PENDING)
         if not pending:
             return False
         folder, run_id = json.loads(pending)

@@ -169,3 +169,34 @@ def test_streams_read_files_and_folders(spark, scratch):
     rows.repartition(2).write.parquet(f"{scratch}/in/web_events.parquet")
     _, counts = ingest.drop_expired_arrivals(spark, f"{scratch}/in", f"{scratch}/out")
     assert {(r.ingest_day, r.dropped_count) for r in ingest.arrivals_per_day(spark, counts).collect()} == {("2023-01-01", 1), ("2023-11-15", 0)}
+
+
+def test_undo_of_partitions_is_whole_or_nothing(spark, scratch):
+    lake = Lake(spark, scratch, {"lake": "undo_partitions"})
+    rows = [(i, p) for p in ("2026-01-01", "a/b", "c", None) for i in range(4)]
+    lake.create_file_table("lake", "events", spark.createDataFrame(rows, "id int, part string"), partition_by=["part"])
+    policy = Policy.from_rules([Rule(1, "lake", "events", "parquet", filters=("id < 2 OR part = 'c'",))])
+    runs.run_policy(lake, policy, "2026-01-01")
+    read = lambda: sorted(map(str, lake.read("lake", "events").collect()))
+    retired = read()
+    assert len(retired) == 6
+
+    class Stopped(Exception):
+        pass
+
+    def stop(*_):
+        raise Stopped
+
+    add, lake._add_partitions = lake._add_partitions, stop
+    with pytest.raises(Stopped):  # the changed partitions are back, the emptied one is not
+        lake.undo("lake", "events")
+    assert len(read()) == 12
+    lake._add_partitions = add
+    assert lake.undo("lake", "events") == (True, None) and len(read()) == 16  # finished, not reversed
+    assert lake.undo("lake", "events")[0] and read() == retired
+    assert lake.undo("lake", "events")[0] and len(read()) == 16
+    folder = lake.info("lake", "events").properties["lethe.partition_undo"]
+    gone = next(r.location for r in spark.read.json(folder).collect() if r.location)
+    Path(gone.removeprefix("file:")).rename(f"{scratch}/moved")
+    done, error = lake.undo("lake", "events")
+    assert not done and "no longer exists" in error and len(read()) == 16
