@@ -4,7 +4,8 @@ The tokenizer is a JSON file of the `tokenizers` format with a BPE model over by
 text is put into NFC and lower case and cut into words without the white space; at byte level, white space stays with
 the words. Each word's bytes are merged pair by pair, lowest rank first. Many words are merged
 together: their symbols lie in one flat array, every round looks all neighbouring pairs up by binary search over the
-sorted pair keys, and each word merges its pair of lowest rank.
+sorted pair keys, and each word merges its pair of lowest rank. A very long word has its own rounds, which only touch the
+places of its lowest rank.
 
 Null texts encode as empty texts, to an empty list; null lists of ids decode to an empty text. Special tokens written
 out inside a text become their own ids, as in the format's default. The file's path must be readable on every worker.
@@ -12,6 +13,7 @@ out inside a text become their own ids, as in the format's default. The file's p
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 import unicodedata
@@ -28,6 +30,8 @@ from pyspark.sql import functions as F
 CHUNK_CHARS = 1_000_000
 #: Distinct words whose tokens a worker remembers before it starts afresh.
 CACHED_WORDS = 100_000
+#: Characters from which a word is merged on its own.
+LONG_WORD = 1000
 
 #: Most text holds only ASCII and Latin letters whose lower case is one Latin letter too. None of them changes under
 #: NFC, and the plain `re` module, which is faster, can tell their kinds.
@@ -132,13 +136,54 @@ class Bpe:
         order = np.argsort(word, kind="stable")
         return np.concatenate(done_symbols)[order].astype(np.int32), np.bincount(word, minlength=len(words))
 
+    def merge_long(self, word: str) -> np.ndarray:
+        """Token ids of one word; places keep links to their neighbours, and wait in a list for each rank."""
+        data = np.frombuffer(word.encode("utf-8"), np.uint8)
+        n, symbols = len(data), self.inner[data]
+        symbols[-1] = self.last[data[-1]]
+        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        rank = self.ranks(symbols, np.zeros(n, np.int64), np.arange(n))
+        waiting, order = {}, []
+
+        def wait(places: np.ndarray) -> None:
+            places = places[np.argsort(rank[places], kind="stable")]
+            for some in np.split(places, np.flatnonzero(np.diff(rank[places])) + 1):
+                if len(some) and (r := int(rank[some[0]])) != _NONE:
+                    if r not in waiting:
+                        heapq.heappush(order, r)
+                    waiting.setdefault(r, []).append(some)
+
+        wait(np.arange(n))
+        while order:
+            r = heapq.heappop(order)
+            left = np.unique(np.concatenate(waiting.pop(r)))
+            left = left[rank[left] == r]
+            # In a run such as "aaa" neighbouring pairs overlap: every second one merges, from the left.
+            place = np.arange(len(left))
+            opens = np.append(True, after[left[:-1]] != left[1:])[: len(left)]
+            left = left[(place - np.maximum.accumulate(np.where(opens, place, 0))) % 2 == 0]
+            right = after[left]
+            symbols[left], rank[right], after[left] = self.merged[r], _NONE, after[right]
+            symbols[right] = -1
+            inside = left[after[left] < n]
+            before[after[inside]] = inside
+            changed = np.unique(np.append(left, before[left]))
+            changed = changed[changed >= 0]
+            follows = np.minimum(after[changed], n - 1)
+            rank[changed] = np.where(after[changed] < n, self.pair_rank(symbols[changed], symbols[follows]), _NONE)
+            wait(changed)
+        return symbols[symbols >= 0].astype(np.int32)
+
+    def pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge ranks of pairs of symbols; _NONE where no merge exists."""
+        keys = left * self.size + right
+        found = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], _NONE)
+
     def ranks(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Merge ranks of the pairs that begin at the given places; _NONE where a word ends or no merge exists."""
         after = np.minimum(at + 1, len(symbols) - 1)
-        keys = symbols[at] * self.size + symbols[after]
-        found = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        exists = (self.pair_keys[found] == keys) & (word[at] == word[after]) & (after > at)
-        return np.where(exists, self.pair_ranks[found], _NONE)
+        return np.where((word[at] == word[after]) & (after > at), self.pair_rank(symbols[at], symbols[after]), _NONE)
 
     def look_up(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
         """Places of the texts' words in the store, and where each text ends among them; encodes the words it lacks."""
@@ -146,11 +191,14 @@ class Bpe:
         for text in texts:
             words += self.words(text)
             ends.append(len(words))
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS or len(self.flat) > 10 * CACHED_WORDS:
             self.forget()
         fresh = [w for w in dict.fromkeys(words) if w not in self.known]
         if fresh:
-            ids, counts = self.merge(fresh)
+            fresh.sort(key=lambda w: len(w) >= LONG_WORD)
+            long = [self.merge_long(w) for w in fresh if len(w) >= LONG_WORD]
+            ids, counts = self.merge(fresh[: len(fresh) - len(long)])
+            ids, counts = np.concatenate([ids, *long]), np.append(counts, [len(x) for x in long]).astype(np.int64)
             self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
             self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(counts)])
             self.flat = np.concatenate([self.flat, ids])

@@ -39,6 +39,16 @@ def test_encoding_equals_the_library(spark, name):
     assert documents(spark, []).select(bpe.encode(F.col("text"), path(name))).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_very_long_words_equal_the_library(name):
+    draw, library, own = random.Random(4), Tokenizer.from_file(path(name)), bpe.Bpe(path(name))
+    texts = ["".join(draw.choices("acgt", k=1_000_000)), "".join(draw.choices("etaoinshr", k=50_000)), "a" * 5001, "ab" * 3000 + "é" * 2000 + " end", "x" * bpe.LONG_WORD]
+    for text in texts:
+        ids, offsets = own.encode([text, "and", text[: bpe.LONG_WORD - 1]])
+        assert ids[: offsets[1]].tolist() == library.encode(text, add_special_tokens=False).ids
+        assert ids[offsets[2] :].tolist() == library.encode(text[: bpe.LONG_WORD - 1], add_special_tokens=False).ids
+
+
 def test_fingerprints_estimate_likeness_and_containment(spark):
     base, other = words(4000, 1), words(4000, 2)
     texts = [" ".join(base), " ".join(base[:2000] + other[:2000]), " ".join(base[:400]), " ".join(base).upper(), "", None]
