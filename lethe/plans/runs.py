@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from lethe.functions.dates import to_date
 from lethe.operators.select import has_rows, predicate_flag
+from lethe.plans import proofs
 from lethe.plans.policy import Policy, Rule
 from lethe.plans.selection import REMOVED, Selector
 from lethe.sources.lake import FILE_STORAGE, P_LAST_RUN, Lake
@@ -208,25 +209,29 @@ def run_policy(
     on_published: Callable[[str], None] | None = None,
     audit: bool = True,
     rule_status: bool = False,
+    prove: bool = False,
 ) -> RunResult:
     """Retire (or preview) every valid rule of ``policy`` as of ``as_of``.
 
+    With ``prove``, digests of each table's original, removed and kept rows
+    are stored with the audit table, for :func:`check_last_run`.
+
     ``on_published`` is called with each table name after it is published; a
     callback may raise :class:`RunStopped` to stop the run there. The policy's
     next run, whatever its date, first finishes the stopped one.
     """
     as_of = to_date(as_of)
     if dry_run:
-        return _run(lake, policy, as_of, None, True, on_published, audit, rule_status)
+        return _run(lake, policy, as_of, None, True, on_published, audit, rule_status, prove)
     for r in sorted({(r.database, r.table) for r in policy.rules.values()}):
         if lake.exists(*r):
             lake.recover(*r)
     stopped = _unfinished(lake, run_fingerprint(lake, policy))
     for date, run_id in stopped:
-        result = _run(lake, policy, date, run_id, False, on_published, audit, rule_status)
+        result = _run(lake, policy, date, run_id, False, on_published, audit, rule_status, prove)
     if stopped and stopped[-1][0] == as_of:
         return result
-    return _run(lake, policy, as_of, None, False, on_published, audit, rule_status)
+    return _run(lake, policy, as_of, None, False, on_published, audit, rule_status, prove)
 
 
 def _run(
@@ -238,6 +243,7 @@ def _run(
     on_published: Callable[[str], None] | None,
     audit: bool,
     rule_status: bool,
+    prove: bool,
 ) -> RunResult:
     """One run; ``resumed`` is the id of a stopped run to finish."""
     spark = lake.spark
@@ -322,6 +328,8 @@ def _run(
     for table in order:
         db, name = _name(policy, rules_of[table])
         info = lake.info(db, name)
+        if prove and not dry_run and table not in done:
+            proofs.record(lake, run_id, table, "original", lake.read(db, name))
         if table in protected:
             n = lake.read(db, name).count()
             reports[table] = TableReport(table, "held", False, n, n, info.location)
@@ -339,6 +347,9 @@ def _run(
                 reports[table], switch = _write_kept(lake, sel, table, db, name, run_id)
                 if switch:
                     switches[table] = switch
+                    if prove:
+                        flagged, columns = sel.flagged(table)
+                        proofs.record(lake, run_id, table, "removed", flagged.where(F.col(REMOVED)).select(*columns))
             except Exception as error:  # whatever it was, tables without a link to this one go on
                 failed[table] = str(error)[:500]
 
@@ -376,6 +387,9 @@ def _run(
             error = failed.get(table) or f"{bad[0]}, which rules link with this table, failed"
             reports[table] = TableReport(table, "failed", False, n, n, lake.info(db, name).location, error=error)
 
+    if prove and not dry_run:
+        for table in order:
+            proofs.record(lake, run_id, table, "kept", lake.read(*_name(policy, rules_of[table])))
     result = RunResult(run_id, kind, as_of, [reports[t] for t in order], status)
     if audit:
         rules = [
@@ -387,6 +401,14 @@ def _run(
     return result
 
 
+def check_last_run(lake: Lake, policy: Policy) -> DataFrame:
+    """Whether the policy's last run, made with proofs, lost no row, and which tables were changed since; see proofs.check."""
+    run_id, changed = last_run(lake, policy)
+    rules = policy.tables(policy.rules)
+    tables = [r.table_name for r in read_audit(lake).where((F.col("run_id") == run_id) & (F.col("run_kind") == "retire")).select("table_name").distinct().collect()]
+    return proofs.check(lake, run_id, {t: _name(policy, rules[t]) for t in tables}, changed)
+
+
 def _name(policy: Policy, rule_ids: list[int]) -> tuple[str, str]:
     rule = policy.rules[rule_ids[0]]
     return rule.database, rule.table
