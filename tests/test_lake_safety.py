@@ -200,3 +200,28 @@ def test_undo_of_partitions_is_whole_or_nothing(spark, scratch):
     Path(gone.removeprefix("file:")).rename(f"{scratch}/moved")
     done, error = lake.undo("lake", "events")
     assert not done and "no longer exists" in error and len(read()) == 16
+
+
+def test_proofs_find_one_altered_row(spark, scratch):
+    lake = Lake(spark, scratch, {"lake": "t_proofs"})
+    rows = [(i % 50, None if i % 3 else "", {"a": i % 2, "b": None}, dt.date(2020 + i % 7, 1, 1)) for i in range(200)]
+    frame = spark.createDataFrame(rows, "id int, note string, props map<string, int>, day date")
+    lake.create_file_table("lake", "clicks", frame)
+    lake.create_keyed_table("lake", "people", spark.createDataFrame([(i, "x") for i in range(9)], "id int, name string"), ["id"])
+    lake.create_file_table("lake", "empty", frame.limit(0))
+    empty = Rule(3, "lake", "empty", "parquet", expiration_column="day", expiration_days=365)
+    policy = Policy.from_rules([*_dated().rules.values(), Rule(2, "lake", "people", "kudu", filters=("id < 4",)), empty])
+    runs.run_policy(lake, policy, AS_OF, prove=True)
+    proof = lambda: {r.table_name: tuple(r)[1:] for r in runs.check_last_run(lake, policy).collect()}
+    gone = sum(r[3] < dt.date(2026, 1, 1) for r in rows)
+    expected = {"lake.clicks": (200, gone, 200 - gone, True, True, []), "lake.people": (9, 4, 5, True, True, []), "lake.empty": (0, 0, 0, True, True, [])}
+    assert proof() == expected
+    runs.purge_last_run(lake, policy)
+    assert proof() == expected
+    left = lake.read("lake", "clicks").collect()
+    for name, changed, intact in (("anew", left[::-1], True), ("altered", [(left[0].id, "" if left[0].note is None else None, *left[0][2:]), *left[1:]], False)):
+        spark.createDataFrame(changed, frame.schema).repartition(3).write.parquet(f"{scratch}/{name}")
+        spark.sql(f"ALTER TABLE t_proofs.clicks SET LOCATION '{scratch}/{name}'")
+        spark.catalog.refreshTable("t_proofs.clicks")
+        found = proof()["lake.clicks"]
+        assert found[3:5] == (True, intact) and len(found[5]) == (not intact)
