@@ -152,3 +152,26 @@ SELECT ingest_day, count(*) AS original_count, count(*) FILTER (WHERE NOT gone)
   count(*) FILTER (WHERE NOT gone) AS redone_count
 FROM (SELECT ingest_day, coalesce({auto_day('event_time_ms')} < 20089, false) AS gone FROM web_events) GROUP BY ingest_day
 """
+
+# From one counted ingest day of a visitor (d) to the next, the latest event day known (l) stays the same.
+INACTIVE_VISITORS = f"""
+WITH dated AS (
+    SELECT visitor_id, CASE WHEN regexp_full_match(ingest_day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast(ingest_day AS DATE) END AS d,
+        {auto_date('event_time_ms')} AS e
+    FROM web_events
+), daily AS (
+    SELECT visitor_id, d, max(e) AS e FROM dated WHERE visitor_id IS NOT NULL AND d IS NOT NULL AND e IS NOT NULL GROUP BY ALL
+), known AS (
+    SELECT visitor_id, d, max(e) OVER (PARTITION BY visitor_id ORDER BY d) AS l,
+        lead(d) OVER (PARTITION BY visitor_id ORDER BY d) AS next_d FROM daily
+), due AS (
+    SELECT *, greatest(d, l + 541) AS due, lag(l) OVER (PARTITION BY visitor_id ORDER BY d) AS before FROM known
+)
+SELECT visitor_id, due AS inactive_on, l AS last_activity FROM due
+WHERE due < coalesce(next_d, (SELECT max(d) FROM dated)) AND (due > d OR before IS NULL OR before + 540 >= due - 1)
+"""
+
+# Day 20688 is 2026-08-23: a run on 2026-12-01 that keeps 100 days, while later clicks arrive.
+CLICKS_KEPT_DURING_INGEST = (
+    f"SELECT * FROM web_events WHERE ingest_day > '2026-11-30' OR (ingest_day <= '2026-11-30' AND NOT coalesce({auto_day('event_time_ms')} < 20688, false))"
+)

@@ -190,6 +190,19 @@ def replace_rows(lake: Lake, rule: Rule, rows: DataFrame, kind: str, as_of: _dt.
 
 
 # ---------------------------------------------------------------------------- runs
+class Snapshots:
+    """The lake's tables as they were when a run first read them, whatever arrives meanwhile."""
+
+    def __init__(self, lake: Lake):
+        self.lake = lake
+        self._frames: dict[tuple[str, str], DataFrame] = {}
+
+    def read(self, database: str, table: str) -> DataFrame:
+        if (database, table) not in self._frames:
+            self._frames[database, table] = self.lake.snapshot(database, table)
+        return self._frames[database, table]
+
+
 def run_fingerprint(lake: Lake, policy: Policy) -> str:
     """Identifies runs of one policy against one set of catalog databases."""
     dbs = sorted({lake.catalog_db(r.database) for r in policy.rules.values()})
@@ -266,9 +279,10 @@ def _run(
     rows_before = {r.table_name: r.row_count for r in log if r.event == "written"}
 
     # Plan: key sets of every child rule, from the pre-run tables.
+    source = Snapshots(lake)
     waiting = {} if dry_run else _held_keys(lake)
     identity = {rid: f"{policy.link_identity(rid)}-{fingerprint.split('-', 1)[1]}" for rid in valid}
-    unheld = Selector(lake, policy, valid, as_of, holds=False, materialize=lambda rid, keys: held_keys(rid, keys))
+    unheld = Selector(source, policy, valid, as_of, holds=False, materialize=lambda rid, keys: held_keys(rid, keys))
     keys_held: list[tuple] = []
 
     def with_waiting(rid: int, keys: DataFrame) -> DataFrame:
@@ -292,7 +306,7 @@ def _run(
         keys_held.append(("keys held", path))
         return spark.read.parquet(path)
 
-    sel = Selector(lake, policy, valid, as_of, holds=True, materialize=materialize)
+    sel = Selector(source, policy, valid, as_of, holds=True, materialize=materialize)
     tables = sel.tables()
     protected = sel.protected_tables()
     stopped_by_hold = {rid for rid in valid if policy.rules[rid].table_name in protected or sel.suppressed(rid)}
@@ -329,7 +343,7 @@ def _run(
         db, name = _name(policy, rules_of[table])
         info = lake.info(db, name)
         if prove and not dry_run and table not in done:
-            proofs.record(lake, run_id, table, "original", lake.read(db, name))
+            proofs.record(lake, run_id, table, "original", source.read(db, name))
         if table in protected:
             n = lake.read(db, name).count()
             reports[table] = TableReport(table, "held", False, n, n, info.location)
@@ -448,7 +462,7 @@ def _write_kept(
     observed = flagged.observe(seen, F.count(F.lit(1)).alias("n"), F.count_if(F.col(REMOVED)).alias("r"))
     loc = lake.write_generation(db, name, observed.where(~F.col(REMOVED)).select(*cols), keep_file_count=True)
     n, removed = seen.get["n"], seen.get["r"]
-    return TableReport(table, "retired", removed > 0, n, n - removed, info.location, loc), lambda: lake.publish(db, name, loc, run_id)
+    return TableReport(table, "retired", removed > 0, n, n - removed, info.location, loc), lambda: lake.publish(db, name, loc, run_id, sel.source.read(db, name))
 
 
 def _write_kept_partitions(

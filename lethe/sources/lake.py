@@ -308,17 +308,43 @@ class Lake:
         known = [*dict.fromkeys([*info.generations, info.location, *new])]
         self._set_props(database, table, {P_GENERATIONS: json.dumps(known)})
 
-    def publish(self, database: str, table: str, location: str, run_id: str = "") -> str:
-        """Point the table at a new generation; record the previous one for undo."""
+    def publish(self, database: str, table: str, location: str, run_id: str = "", read: DataFrame | None = None) -> str:
+        """Point the table at a new generation; record the previous one for undo.
+
+        ``read`` is the :meth:`snapshot` that the new generation was made from. Files that reached the table since then
+        are copied to the new generation, both before and after the switch, so that no arriving row is lost.
+        """
         info = self.info(database, table)
+        known = self._carry_over(database, table, info, location, {*read.inputFiles()}) if read else set()
         self._record_generations(database, table, info, location)
         self._set_props(database, table, {P_PREVIOUS: info.location})
         q = self.qualified(database, table)
         self.spark.sql(f"ALTER TABLE {q} SET LOCATION {_sql_str(location)}")
+        if read:
+            self._carry_over(database, table, info, location, known)
         self._set_props(database, table, {P_LAST_RUN: run_id})
         self.spark.catalog.refreshTable(q)
         return info.location
 
+    def snapshot(self, database: str, table: str) -> DataFrame:
+        """An unpartitioned file table's rows as they are now: later arrivals stay out, whenever it is computed.
+
+        Other tables are read as always.
+        """
+        info = self.info(database, table) if self.exists(database, table) else None
+        if info is None or info.storage not in FILE_STORAGE or info.partition_columns or not info.location:
+            return self.read(database, table)
+        return self.read_generation(database, table, info.location)
+
+    def _carry_over(self, database: str, table: str, info: TableInfo, location: str, known: set[str]) -> set[str]:
+        """Add the rows of live files that are not ``known`` to the generation at ``location``; returns all live files."""
+        files = {*self.read_generation(database, table, info.location).inputFiles()}
+        if late := [f"{info.location}/{unquote(f.rsplit('/', 1)[1])}" for f in sorted(files - known)]:
+            stored = self.spark.table(info.name).schema
+            rows = self.spark.read.format(self.format_name(info.storage)).schema(stored).load(late)
+            self._writer(rows, info.storage, None).mode("append").save(location)
+        return files
+
     def before_run(self, database: str, table: str, run_id: str) -> DataFrame:
         """An unpartitioned file table's rows as they were before the run that last changed it."""
         info = self.info(database, table)

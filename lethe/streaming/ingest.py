@@ -3,8 +3,9 @@
 Both read the click stream's Parquet files as a file stream in arrival order
 and keep their progress in a checkpoint folder, so a stopped query resumes
 where it left off. Output is written per micro-batch into a folder named after
-the batch id, replacing that folder if the batch is replayed, which makes
-every batch idempotent.
+the stream's own id, which its checkpoint keeps, and the batch id. It replaces
+that folder if the batch is replayed, which makes every batch idempotent, and a
+stream with a new checkpoint never touches what an earlier one stored.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from lethe.sources.folder import FolderTables
 from lethe.sources.workspace import new_folder
 
 
-def _stream(spark: SparkSession, folder: str, files: str, max_files: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, files: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files in ``folder`` that match the glob ``files``, and those in folders that match it."""
     path = f"{folder}/{files}"
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
@@ -31,6 +32,18 @@ def _stream(spark: SparkSession, folder: str, files: str, max_files: int | None
     return reader.parquet(path)
 
 
+def batch_folder(batch: DataFrame, folder: str, batch_id: int) -> str:
+    """Where one batch's output goes; the same folder if the batch is replayed. For use while the batch runs."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{folder}/stream_id={stream}/batch_id={batch_id}"
+
+
+def drain(rows: DataFrame, out_dir: str, batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Hand everything that has arrived to ``batch``, going on from the progress kept in ``out_dir``."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def drop_expired_arrivals(
     spark: SparkSession,
     landing_dir: str,
@@ -48,7 +61,7 @@ def drop_expired_arrivals(
     with the same ``out_dir`` goes on from that batch.
     """
     kept_dir, counts_dir = f"{out_dir}/retained", f"{out_dir}/arrivals"
-    events = _stream(spark, landing_dir, files, max_files)
+    events = file_stream(spark, landing_dir, files, max_files)
     event_day = date_from_epoch_auto("event_time_ms")
     ingest = date_from_string("ingest_day")
     dropped = F.coalesce(F.date_add(event_day, days) < ingest, F.lit(False))
@@ -58,19 +71,13 @@ def drop_expired_arrivals(
             before_batch(batch_id)
         flagged = df.withColumn("__dropped", dropped)
         flagged.where(~F.col("__dropped")).drop("__dropped").write.mode("overwrite").parquet(
-            f"{kept_dir}/batch_id={batch_id}"
+            batch_folder(df, kept_dir, batch_id)
         )
         flagged.groupBy("ingest_day").agg(
             F.count(F.lit(1)).alias("arrived_count"), F.count_if(F.col("__dropped")).alias("dropped_count")
-        ).write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
+        ).write.mode("overwrite").parquet(batch_folder(df, counts_dir, batch_id))
 
-    q = (
-        events.writeStream.foreachBatch(batch)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    drain(events, out_dir, batch)
     return kept_dir, counts_dir
 
 
@@ -108,16 +115,24 @@ def retained_clicks_restart(spark: SparkSession, landing_dir: str, days: int = 1
 
 
 def suppress_erased_visitors(
-    spark: SparkSession, landing_dir: str, accounts: DataFrame, visitors: DataFrame, files: str = "web_events*.parquet", max_files: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    accounts: DataFrame,
+    visitors: DataFrame,
+    out_dir: str,
+    files: str = "web_events*.parquet",
+    max_files: int | None = None,
+    before_batch: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """Store arriving clicks except those of people who asked for erasure; kept and suppressed rows per erased account.
 
     A click of an erased account's visitor is suppressed from the day of the
     request on, or always where either day is missing or not a date. Batches
     count per visitor, so a crawler's clicks collapse before they are joined
-    with accounts.
+    with accounts. The next call with the same ``out_dir`` goes on where this one
+    ended or stopped, and counts no click twice. ``before_batch`` is called with
+    each batch's number.
     """
-    out_dir = new_folder(spark, "suppress-erased")
     erased = accounts.where(F.lower(F.trim("status")) == "erasure_requested").select(
         "account_id", date_from_string("erasure_requested_day").alias("day")
     )
@@ -128,22 +143,17 @@ def suppress_erased_visitors(
     ).checkpoint()
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        if before_batch is not None:
+            before_batch(batch_id)
         arrival = date_from_string("ingest_day")
         suppressed = F.coalesce(F.col("__erased") & F.coalesce(arrival >= F.col("__since"), F.lit(True)), F.lit(False))
         flagged = df.join(since, "visitor_id", "left").withColumn("__suppressed", suppressed)
-        flagged.where(~F.col("__suppressed")).select(*df.columns).write.mode("overwrite").parquet(f"{out_dir}/retained/batch_id={batch_id}")
+        flagged.where(~F.col("__suppressed")).select(*df.columns).write.mode("overwrite").parquet(batch_folder(df, f"{out_dir}/retained", batch_id))
         flagged.where("__erased").groupBy("visitor_id").agg(
             F.count_if(~F.col("__suppressed")).alias("kept"), F.count_if(F.col("__suppressed")).alias("suppressed")
-        ).write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
-
-    (
-        _stream(spark, landing_dir, files, max_files)
-        .writeStream.foreachBatch(batch)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+        ).write.mode("overwrite").parquet(batch_folder(df, f"{out_dir}/counts", batch_id))
+
+    drain(file_stream(spark, landing_dir, files, max_files), out_dir, batch)
     counts = spark.read.parquet(f"{out_dir}/counts")
     return (
         counts.join(owners.select("visitor_id", "account_id").distinct(), "visitor_id")
@@ -155,7 +165,7 @@ def suppress_erased_visitors(
 def stream_suppress_erased_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept and suppressed clicks per erased account, for the click stream, accounts and visitors of a folder."""
     tables = FolderTables(spark, tables_dir)
-    return suppress_erased_visitors(spark, tables_dir, tables.table("accounts"), tables.table("visitors"))
+    return suppress_erased_visitors(spark, tables_dir, tables.table("accounts"), tables.table("visitors"), new_folder(spark, "suppress-erased"))
 
 
 def track_last_activity(
@@ -171,7 +181,7 @@ def track_last_activity(
     updates = f"{out_dir}/updates"
     day = date_from_epoch_auto("event_time_ms")
     agg = (
-        _stream(spark, landing_dir, files)
+        file_stream(spark, landing_dir, files)
         .select("visitor_id", day.alias("d"))
         .where(F.col("visitor_id").isNotNull() & F.col("d").isNotNull())
         .groupBy("visitor_id")
@@ -181,14 +191,7 @@ def track_last_activity(
     def batch(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
 
-    q = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(batch)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    drain(agg, out_dir, batch, "update")
     return updates
 
 

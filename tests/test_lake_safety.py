@@ -225,3 +225,33 @@ def test_proofs_find_one_altered_row(spark, scratch):
         spark.catalog.refreshTable("t_proofs.clicks")
         found = proof()["lake.clicks"]
         assert found[3:5] == (True, intact) and len(found[5]) == (not intact)
+
+
+class BusyLake(Lake):
+    """A lake whose clicks keep arriving: some after a run has written what it keeps, some while it publishes."""
+
+    arrivals = ()
+
+    def arrive(self):
+        if self.arrivals:
+            row, *self.arrivals = self.arrivals
+            self.append("lake", "clicks", self.spark.createDataFrame([row], "id int, day date"))
+
+    def write_generation(self, *args, **more):
+        location = super().write_generation(*args, **more)
+        self.arrive()
+        return location
+
+    def _record_generations(self, *args):
+        super()._record_generations(*args)
+        self.arrive()
+
+
+def test_rows_that_arrive_during_a_run_stay(spark, scratch):
+    lake = BusyLake(spark, scratch, {"lake": "t_busy"})
+    lake.create_file_table("lake", "clicks", spark.createDataFrame(CLICKS, "id int, day date"))
+    lake.arrivals = [(10 + i, dt.date(2020, 1, 1)) for i in range(3)]
+    result = runs.run_policy(lake, _dated(), AS_OF)
+    assert lake.arrivals == [] and _ids(lake, "clicks") == [3, 4, 10, 11, 12]
+    runs.undo_last_run(lake, _dated())
+    assert _ids(lake, "clicks") == [1, 2, 3, 4, 10, 11, 12]

@@ -115,5 +115,5 @@ def test_clicks_of_erased_people_are_suppressed(spark, scratch):
     spark.createDataFrame(clicks, "visitor_id int, ingest_day string").repartition(2).write.parquet(f"{scratch}/web_events.parquet")
     accounts = spark.createDataFrame([(7, " Erasure_Requested", "2026-01-02"), (8, "erasure_requested", "2026-13-01"), (9, "active", None)], "account_id int, status string, erasure_requested_day string")
     visitors = spark.createDataFrame([(1, 7), (2, 8), (3, 9)], "visitor_id int, account_id int")
-    found = ingest.suppress_erased_visitors(spark, scratch, accounts, visitors, max_files=1)
+    found = ingest.suppress_erased_visitors(spark, scratch, accounts, visitors, f"{scratch}/out", max_files=1)
     assert {tuple(r) for r in found.collect()} == {(7, 1, 1), (8, 0, 1)}

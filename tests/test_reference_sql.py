@@ -8,6 +8,7 @@ import pytest
 
 from lethe.jobs import decoding, planning, selections
 from lethe.jobs import reference_sql as ref
+from lethe.streaming import inactivity
 
 CASES = [
     (selections.expired_by_age, ref.EXPIRED_CLICKS, ["event_uid", "event_time_ms", "ingest_ts"]),
@@ -30,6 +31,7 @@ CASES = [
     (decoding.date_from_epoch_auto, ref.MANIFEST_EXPORT_DAYS, ["file_id", "unit", "export_date"]),
     (decoding.upcoming_expiry_by_day, ref.CLICKS_EXPIRING_PER_DAY_2027, ["expiry_date", "row_count"]),
     (decoding.expiry_date, ref.MANIFEST_EXPIRY_DAYS, ["file_id", "expiry_date", "expired"]),
+    (inactivity.stream_inactive_visitors, ref.INACTIVE_VISITORS, ["visitor_id", "inactive_on", "last_activity"]),
 ]
 
 

@@ -3,8 +3,10 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
-from lethe.streaming import ingest
+from lethe.streaming import inactivity, ingest
 
 # Made-up click rows: (visitor_id, event_time_ms, ingest_day); one replay and one late arrival.
 ROWS = [
@@ -54,3 +56,62 @@ def test_last_activity_keeps_state_across_restarts(spark, scratch):
     got = {r.visitor_id: (r.last_event_date, r.event_count, r.inactive)
            for r in ingest.latest_activity(spark, updates, dt.date(2027, 1, 1), 540).collect()}
     assert got == {1: (dt.date(2020, 9, 13), 2, True), 2: (dt.date(2023, 11, 14), 2, True)}
+
+
+def _ms(day):
+    return int(dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+
+def _stop_at(number):
+    def check(batch_id):
+        if batch_id == number:
+            raise InterruptedError("stopped on purpose")
+
+    return check
+
+
+# Made-up clicks, one list for each file: (visitor_id, event time, ingest_day). With 10 days of retention, visitor 1
+# becomes inactive, returns and becomes inactive again; 2 is postponed by a late click; 3 is inactive on arrival.
+FILES = [
+    [(1, _ms("2024-01-01"), "2024-01-01"), (2, _ms("2024-01-01"), "2024-01-01")],
+    [(2, _ms("2024-01-05"), "2024-01-06"), (3, _ms("2023-01-01"), "2024-01-06"), (2, _ms("2024-01-06"), "2024-01-08")],
+    [(2, _ms("2024-01-07"), "2024-01-08"), (1, _ms("2024-01-14"), "2024-01-15")],
+    [(3, _ms("2023-01-02"), "2024-01-20"), (None, _ms("2024-01-20"), "2024-01-26"), (1, None, None)],
+]
+INACTIVE = {(1, "2024-01-12", "2024-01-01"), (1, "2024-01-25", "2024-01-14"), (2, "2024-01-18", "2024-01-07"), (3, "2024-01-06", "2023-01-01")}
+
+
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_inactive_visitors_are_told_once_whatever_the_batches_and_stops(spark, scratch, max_files):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for i, rows in enumerate(FILES):
+        _land(spark, landing, rows, f"web_events{i}.parquet")
+        os.utime(f"{landing}/web_events{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    if max_files:
+        with pytest.raises(StreamingQueryException):
+            inactivity.announce_inactive(spark, landing, out, 10, max_files=1, before_batch=_stop_at(2))
+    found = inactivity.announce_inactive(spark, landing, out, 10, max_files=max_files).collect()
+    assert sorted((r.visitor_id, str(r.inactive_on), str(r.last_activity)) for r in found) == sorted(INACTIVE)
+    again = inactivity.announce_inactive(spark, landing, out, 10, max_files=max_files)
+    assert again.count() == len(INACTIVE)
+
+
+def test_suppressed_clicks_count_once_after_a_stop(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for i in range(3):
+        _land(spark, landing, [(1, 1, "2024-01-01"), (1, 1, "2024-03-01"), (2, 1, "2024-03-01")], f"web_events{i}.parquet")
+    accounts = spark.createDataFrame([(7, "Erasure_requested", "2024-02-01")], "account_id int, status string, erasure_requested_day string")
+    visitors = spark.createDataFrame([(1, 7), (2, 8)], "visitor_id bigint, account_id int")
+    with pytest.raises(StreamingQueryException):
+        ingest.suppress_erased_visitors(spark, landing, accounts, visitors, out, max_files=1, before_batch=_stop_at(1))
+    [row] = ingest.suppress_erased_visitors(spark, landing, accounts, visitors, out, max_files=1).collect()
+    assert (row.account_id, row.kept_count, row.suppressed_count) == (7, 3, 3)
+    assert spark.read.parquet(f"{out}/retained").count() == 6
+
+
+def test_a_new_checkpoint_keeps_earlier_output(spark, scratch):
+    for name in ("first", "second"):
+        _land(spark, f"{scratch}/{name}", [(1, 1_700_000_000_000, "2023-11-15")], "web_events.parquet")
+        kept, _ = ingest.drop_expired_arrivals(spark, f"{scratch}/{name}", f"{scratch}/out")
+        os.rename(f"{scratch}/out/_checkpoint", f"{scratch}/checkpoint of {name}")
+    assert spark.read.parquet(kept).count() == 2
