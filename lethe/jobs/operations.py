@@ -82,9 +82,15 @@ def erasure_certificates(lake: Lake, policy: Policy, rule_ids=(4, 5, 6, 7, 8), a
 
     The certificates, one row per account with the rows that went from each
     table and those a hold keeps, are added to the table `erasure_certificates`.
+    They state purchases as held and all other rows as removed, so a policy with
+    other holds is refused before anything is removed.
     """
     sub = policy.subset(rule_ids)
     root = next(r for r in sub.rules.values() if r.kind == "predicate")
+    holds = Selector(lake, sub, rule_ids, as_of)
+    held = {r.table for r in sub.rules.values() if r.table_name in holds.protected_tables() or holds.suppressed(r.rule_id)}
+    if held != {"purchases"}:
+        raise ValueError(f"certificates need a hold on purchases alone; held: {sorted(held)}")
     sel = Selector(lake, sub, rule_ids, as_of, holds=False)
     accounts = sel.selected(root.rule_id).select("account_id").distinct().checkpoint()
 
