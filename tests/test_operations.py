@@ -117,3 +117,9 @@ def test_clicks_of_erased_people_are_suppressed(spark, scratch):
     visitors = spark.createDataFrame([(1, 7), (2, 8), (3, 9)], "visitor_id int, account_id int")
     found = ingest.suppress_erased_visitors(spark, scratch, accounts, visitors, f"{scratch}/out", max_files=1)
     assert {tuple(r) for r in found.collect()} == {(7, 1, 1), (8, 0, 1)}
+
+
+def test_certificates_are_refused_under_other_holds(spark, scratch):
+    policy = Policy.from_rules([Rule(4, "lake", "accounts", "kudu", filters=("status = 'erasure_requested'",))])
+    with pytest.raises(ValueError, match="held: \\[\\]"):
+        operations.erasure_certificates(Lake(spark, scratch, {"lake": "t_refused"}), policy, (4,))
