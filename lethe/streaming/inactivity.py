@@ -1,8 +1,11 @@
 """Announce visitors on the day their last activity passes retention, while the click stream goes on.
 
-The ingest day is the clock. Each visitor's state is one small row; a timer on it rings once a later ingest day has
-arrived, so visitors who never come back are announced too. New clicks postpone the day, and visitors who return can
-be announced again. Batches, stops and restarts do not change what is announced.
+The ingest day is the clock. Each visitor's state is one small row, with the day on which they are to be announced; that
+happens once a later ingest day has arrived, so visitors who never come back are announced too. New clicks postpone the
+day, and visitors who return can be announced again. Batches, stops and restarts do not change what is announced.
+
+Every batch joins its clicks to the state that the batch before it stored, for all visitors at once, and stores the next.
+A state stays until the second batch after it is done; the last two states of a run stay for the next run.
 
 Files must arrive in order of ingest day; a row whose ingest day is before that of an earlier batch comes too late to
 count. Rows without a visitor, an ingest day or an event day count for nobody, but their ingest day moves the clock.
@@ -10,69 +13,38 @@ count. Rows without a visitor, an ingest day or an event day count for nobody, b
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lethe.functions.dates import date_from_epoch_auto, date_from_string
-from lethe.sources.workspace import new_folder
+from lethe.sources.workspace import new_folder, remove_folder
 from lethe.streaming.ingest import batch_folder, drain, file_stream
 
-DAY_MS = 86_400_000
-STATE = "day int, last int, was boolean, told boolean"
-
-
-class Activity(NamedTuple):
-    """A visitor from one of their ingest days to the next; days are counted from 1970-01-01."""
-
-    day: int  #: the ingest day
-    last: int  #: the latest event day known by then
-    was: bool  #: inactive already on the day before
-    told: bool  #: announced since `day`
-
-    def due(self, days: int) -> int | None:
-        """The day on which the visitor is to be announced if no more clicks arrive."""
-        due = max(self.day, self.last + days + 1)
-        return None if self.told or (self.was and due == self.day) else due
-
-    def then(self, day: int, last: int, days: int) -> Activity:
-        """After clicks that arrived on `day`, the latest of them from day `last`."""
-        if day <= self.day:
-            return self._replace(last=max(self.last, last))
-        return Activity(day, max(self.last, last), self.last + days < day - 1, False)
-
-
-def latest_per_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per visitor and ingest day of each batch, so that a crawler's clicks collapse before the shuffle."""
-    for batch in batches:
-        found = pa.Table.from_batches([batch]).group_by(["visitor_id", "day"]).aggregate([("active", "max")])
-        yield from found.select(["visitor_id", "day", "active_max"]).rename_columns(["visitor_id", "day", "active"]).to_batches()
-
-
-def follow(days: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    def visitor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        now, announced = Activity(*state.get) if state.exists else None, []
-        clicks = [] if state.hasTimedOut else [b.groupby("day").active.max() for b in batches]
-        for day, last in pd.concat(clicks).groupby(level=0).max().items() if clicks else ():
-            if now and day > now.day and (due := now.due(days)) is not None and due < day:
-                announced.append((due, now.last))
-            now = now.then(int(day), int(last), days) if now else Activity(int(day), int(last), False, False)
-        due = now.due(days)
-        if due is not None and due * DAY_MS <= state.getCurrentWatermarkMs():
-            announced.append((due, now.last))
-            now, due = now._replace(told=True), None
-        state.update(tuple(now))
-        if due is not None:
-            state.setTimeoutTimestamp(due * DAY_MS)
-        if announced:
-            yield pd.DataFrame([(key[0], *a) for a in announced], columns=["visitor_id", "inactive_on", "last_activity"])
-
-    return visitor
+#: A visitor from one of their ingest days to the next; days are counted from 1970-01-01. `last` is the latest event day
+#: known by `day`, `before` the latest known before it, and `due` the day to announce them, unless clicks arrive until
+#: `next_day`. The row without a visitor keeps the clock.
+STATE = "visitor_id bigint, day int, last int, before int, next_day int, due int"
+
+
+def follow(earlier: DataFrame, clicks: DataFrame, clock: int | None, days: int) -> DataFrame:
+    """The visitors' next state, and the rows that fell due between two of their ingest days."""
+    # Clicks of the clock's own day can still change who is due; of those seen before it, who has no due day was told.
+    told = (F.col("day") < clock) & F.coalesce(F.col("due") < clock, F.lit(True))
+    known = earlier.select("visitor_id", "day", "last", "before", told.alias("told"))
+    fresh = clicks if clock is None else clicks.where(F.col("day") >= clock)
+    fresh = fresh.select("visitor_id", "day", F.col("active").alias("last"), F.lit(None).cast("int").alias("before"), F.lit(False).alias("told"))
+    daily = known.unionByName(fresh).groupBy("visitor_id", "day").agg(*[F.max(c).alias(c) for c in ("last", "before", "told")])
+    visits = Window.partitionBy("visitor_id").orderBy("day")
+    rows = daily.withColumn("last", F.max("last").over(visits)).select(
+        "visitor_id", "day", "last", F.coalesce(F.lag("last").over(visits), "before").alias("before"), F.lead("day").over(visits).alias("next_day"), "told"
+    )
+    due = F.greatest("day", F.col("last") + days + 1)
+    # Who was inactive on the day before already, and still is, has been announced.
+    still = F.coalesce((due == F.col("day")) & (F.col("before") + days < F.col("day") - 1), F.lit(False))
+    rows = rows.withColumn("due", F.when(~still & ~F.coalesce("told", F.lit(False)), due)).drop("told")
+    return rows.where("next_day IS NULL OR due < next_day")
 
 
 def announce_inactive(
@@ -89,25 +61,32 @@ def announce_inactive(
     A visitor is inactive on a day that is more than ``days`` after their last activity. The next call with the same
     ``out_dir`` goes on where this one ended or stopped. ``before_batch`` is called with each batch's number.
     """
+    active = F.unix_date(date_from_epoch_auto("event_time_ms"))
     clicks = file_stream(spark, landing_dir, files, max_files).select(
-        "visitor_id", F.unix_date(date_from_string("ingest_day")).alias("day"), F.unix_date(date_from_epoch_auto("event_time_ms")).alias("active")
-    )
-    clock = F.timestamp_seconds(F.col("day").cast("bigint") * 86_400)
-    # A second's delay keeps the latest day open: more of its rows can come with the next batch.
-    daily = clicks.where("day IS NOT NULL").mapInArrow(latest_per_day, clicks.schema).withColumn("clock", clock).withWatermark("clock", "1 second")
-    # The condition names the clock, or Spark would drop uncounted rows before they could move it.
-    counted = daily.where(F.when(F.col("visitor_id").isNotNull() & F.col("active").isNotNull(), F.col("clock")).isNotNull())
-    told = counted.groupBy("visitor_id").applyInPandasWithState(
-        follow(days), "visitor_id bigint, inactive_on int, last_activity int", STATE, "append", GroupStateTimeout.EventTimeTimeout
+        F.when(active.isNotNull(), F.col("visitor_id")).alias("visitor_id"), F.unix_date(date_from_string("ingest_day")).alias("day"), active.alias("active")
     )
+    stored = []
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if before_batch is not None:
             before_batch(batch_id)
-        dated = df.select("visitor_id", *[F.date_from_unix_date(c).alias(c) for c in ("inactive_on", "last_activity")])
+        session, folder = df.sparkSession, batch_folder(df, f"{out_dir}/state", batch_id)
+        if batch_id:
+            earlier = session.read.schema(STATE).parquet(batch_folder(df, f"{out_dir}/state", batch_id - 1)).where("next_day IS NULL")
+        else:
+            earlier = session.createDataFrame([], STATE)
+        clock = earlier.agg(F.max("day")).first()[0]
+        follow(earlier, df.where("day IS NOT NULL"), clock, days).write.mode("overwrite").parquet(folder)
+        state = session.read.schema(STATE).parquet(folder)
+        now = state.agg(F.max("day")).first()[0]
+        told = state.where(F.col("visitor_id").isNotNull() & (F.col("due") < F.coalesce("next_day", F.lit(now))))
+        dated = told.select("visitor_id", *[F.date_from_unix_date(c).alias(name) for c, name in (("due", "inactive_on"), ("last", "last_activity"))])
         dated.write.mode("overwrite").parquet(batch_folder(df, f"{out_dir}/inactive", batch_id))
+        stored.append(folder)
+        if len(stored) > 2:
+            remove_folder(session, stored.pop(0))
 
-    drain(told, out_dir, batch)
+    drain(clicks, out_dir, batch)
     columns = "visitor_id bigint, inactive_on date, last_activity date"
     return spark.read.schema(columns).parquet(f"{out_dir}/inactive").select("visitor_id", "inactive_on", "last_activity")
 

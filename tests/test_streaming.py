@@ -1,5 +1,7 @@
 import datetime as dt
+import glob
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -96,6 +98,26 @@ def test_inactive_visitors_are_told_once_whatever_the_batches_and_stops(spark, s
     assert again.count() == len(INACTIVE)
 
 
+def test_many_inactive_visitors_are_told_without_a_call_for_each(spark, scratch):
+    clicks = spark.range(300_000).selectExpr("id AS visitor_id", f"{_ms('2024-01-01')} AS event_time_ms", "'2024-01-01' AS ingest_day")
+    clicks.union(spark.sql(f"SELECT -1, {_ms('2024-03-01')}, '2024-03-01'")).coalesce(1).write.parquet(f"{scratch}/landing")
+    started = time.monotonic()
+    found = inactivity.announce_inactive(spark, f"{scratch}/landing", f"{scratch}/out", 10, files="*.parquet")
+    assert found.where("inactive_on = DATE'2024-01-12'").count() == found.count() == 300_000
+    assert time.monotonic() - started < 60
+
+
+def test_a_late_click_of_the_latest_day_postpones_who_was_inactive_already(spark, scratch):
+    # Made-up clicks: the visitor is inactive on 2024-02-01 still, until the second file of that day brings a new click.
+    files = [[(1, _ms("2024-01-01"), "2024-01-01"), (1, _ms("2024-01-01"), "2024-02-01")], [(1, _ms("2024-01-31"), "2024-02-01")], [(None, None, "2024-03-01")], [(None, None, "2024-03-02")]]
+    for i, rows in enumerate(files):
+        _land(spark, f"{scratch}/landing", rows, f"web_events{i}.parquet")
+        os.utime(f"{scratch}/landing/web_events{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    found = inactivity.announce_inactive(spark, f"{scratch}/landing", f"{scratch}/out", 10, max_files=1).collect()
+    assert sorted(str(r.inactive_on) for r in found) == ["2024-01-12", "2024-02-11"]
+    assert len(glob.glob(f"{scratch}/out/state/*/*")) == 2
+
+
 def test_suppressed_clicks_count_once_after_a_stop(spark, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     for i in range(3):
