@@ -96,8 +96,11 @@ def stream_drop_expired_arrivals(spark: SparkSession, tables_dir: str, out_dir:
     return arrivals_per_day(spark, counts)
 
 
-def retained_clicks_restart(spark: SparkSession, landing_dir: str, days: int = 100, files: str = "*.parquet") -> DataFrame:
-    """Stop the ingest filter after its first batch, start it again, and reconcile what it stored, per ingest day."""
+def retained_clicks_restart(spark: SparkSession, landing_dir: str, days: int = 100, files: str = "*.parquet", max_files: int = 1) -> DataFrame:
+    """Stop the ingest filter after its first batch, start it again, and reconcile what it stored, per ingest day.
+
+    A batch takes ``max_files`` files.
+    """
     out_dir = new_folder(spark, "ingest-restart")
 
     def stop(batch_id: int) -> None:
@@ -105,11 +108,11 @@ def retained_clicks_restart(spark: SparkSession, landing_dir: str, days: int = 1
             raise InterruptedError("stopped between two batches")
 
     try:
-        drop_expired_arrivals(spark, landing_dir, out_dir, days, files, 1, stop)
+        drop_expired_arrivals(spark, landing_dir, out_dir, days, files, max_files, stop)
     except StreamingQueryException as error:
         if "stopped between two batches" not in str(error):
             raise
-    kept, counts = drop_expired_arrivals(spark, landing_dir, out_dir, days, files, 1)
+    kept, counts = drop_expired_arrivals(spark, landing_dir, out_dir, days, files, max_files)
     stored = spark.read.parquet(kept).groupBy("ingest_day").agg(F.count(F.lit(1)).alias("retained_count"))
     return arrivals_per_day(spark, counts).join(stored, "ingest_day", "left").fillna(0, ["retained_count"])
 
