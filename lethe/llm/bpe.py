@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 #: Characters encoded at once; bounds a task's memory whatever the batch holds.
 CHUNK_CHARS = 1_000_000
 #: Distinct words whose tokens a worker remembers before it starts afresh.
-CACHED_WORDS = 100_000
+CACHED_WORDS = 200_000
 #: Characters from which a word is merged on its own.
 LONG_WORD = 1000
 
@@ -52,6 +52,19 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+class Places(dict):
+    """Each word's place in the store; a word that is looked up for the first time gets the next one and is noted as fresh."""
+
+    def __init__(self, words: list[str]):
+        super().__init__(zip(words, range(len(words))))
+        self.fresh = []
+
+    def __missing__(self, word: str) -> int:
+        self.fresh.append(word)
+        self[word] = place = len(self)
+        return place
+
+
 class Bpe:
     """Encoder and decoder for one tokenizer file."""
 
@@ -80,9 +93,10 @@ class Bpe:
 
     def forget(self) -> None:
         """Start the store of encoded words afresh, with the special tokens only."""
-        self.known = {token: i for i, token in enumerate(self.special)}
+        self.known = Places([*self.special])
         self.flat = np.array([*self.special.values()], np.int32)
-        self.start = np.arange(len(self.special) + 1, dtype=np.int64)
+        self.start = np.arange(len(self.special), dtype=np.int64)
+        self.length = np.ones(len(self.special), np.int64)
 
     def words(self, text: str) -> list[str]:
         """The text's words, in order; special tokens stay whole."""
@@ -193,21 +207,24 @@ class Bpe:
             ends.append(len(words))
         if len(self.known) > CACHED_WORDS or len(self.flat) > 10 * CACHED_WORDS:
             self.forget()
-        fresh = [w for w in dict.fromkeys(words) if w not in self.known]
-        if fresh:
-            fresh.sort(key=lambda w: len(w) >= LONG_WORD)
+        which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if fresh := self.known.fresh:
+            self.known.fresh = []
+            order = np.argsort([len(w) >= LONG_WORD for w in fresh], kind="stable")
             long = [self.merge_long(w) for w in fresh if len(w) >= LONG_WORD]
-            ids, counts = self.merge(fresh[: len(fresh) - len(long)])
-            ids, counts = np.concatenate([ids, *long]), np.append(counts, [len(x) for x in long]).astype(np.int64)
-            self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
-            self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(counts)])
-            self.flat = np.concatenate([self.flat, ids])
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)), ends
+            ids, counts = self.merge([w for w in fresh if len(w) < LONG_WORD])
+            lengths = np.empty(len(fresh), np.int64)
+            lengths[order] = np.append(counts, [len(x) for x in long])
+            starts = np.empty(len(fresh), np.int64)
+            starts[order] = len(self.flat) + np.cumsum(lengths[order]) - lengths[order]
+            self.start, self.length = np.append(self.start, starts), np.append(self.length, lengths)
+            self.flat = np.concatenate([self.flat, ids, *long])
+        return which, ends
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one flat array, and the texts' offsets into it."""
         which, ends = self.look_up(texts)
-        starts, lengths = self.start[which], self.start[which + 1] - self.start[which]
+        starts, lengths = self.start[which], self.length[which]
         until = np.append(0, np.cumsum(lengths))
         source = np.arange(until[-1]) + np.repeat(starts - until[:-1], lengths)
         return self.flat[source], np.append(0, until[ends])
@@ -215,7 +232,7 @@ class Bpe:
     def count(self, texts: list[str]) -> np.ndarray:
         """Each text's number of tokens."""
         which, ends = self.look_up(texts)
-        until = np.append(0, np.cumsum(self.start[which + 1] - self.start[which]))
+        until = np.append(0, np.cumsum(self.length[which]))
         return np.diff(until[ends], prepend=0)
 
     def decode(self, ids: np.ndarray) -> str:

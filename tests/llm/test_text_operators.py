@@ -220,3 +220,17 @@ def test_blocks_link_what_is_similar(spark, monkeypatch):
     member = rows.select(F.lit(1).alias("bucket"), "node", F.col("node").alias("root"))
     roots = near_duplicates.connected(near_duplicates.all_links(member, rows, 0.8).checkpoint())
     assert {(bytes(r.node), bytes(r.root)) for r in roots.collect()} == {(name(i), name(0)) for i in range(20)}
+
+
+def test_words_seen_before_are_not_merged_again(monkeypatch):
+    model, merged = bpe.Bpe(path("word_bpe_49k.json")), []
+    merge = model.merge
+    monkeypatch.setattr(model, "merge", lambda words: merged.extend(words) or merge(words))
+    letters = "abcdefghijklmnopqrst"
+    # Made-up words; a very long one stands between the others.
+    text = " ".join(a + b + c + d for a in letters for b in letters for c in letters for d in letters[:15]) + " " + "ab" * 1000 + " end"
+    first, _ = model.encode([text])
+    again, _ = model.encode([text])
+    library = Tokenizer.from_file(path("word_bpe_49k.json"))
+    assert len(merged) == len(set(merged)) == 120_001
+    assert first.tolist() == again.tolist() == library.encode(text, add_special_tokens=False).ids
