@@ -237,8 +237,12 @@ def one_of_each(documents: DataFrame, key: str, text: str, similarity: float = S
     Documents with a null key all stay, as do those with a null or empty text. Different texts with the same key are
     different documents; rows that repeat both key and text stay once.
     """
-    named = rooted(documents.where(F.col(key).isNotNull()), key, text, similarity).where("root IS NOT NULL")
+    keyed = documents.where(F.col(key).isNotNull())
+    named = rooted(keyed, key, text, similarity).where("root IS NOT NULL").checkpoint()
     first = named.groupBy("root").agg(F.min(F.struct("key", "node")).alias("first"))
     dropped = named.join(first, "root").where(F.struct("key", "node") != F.col("first")).select(F.col("key").alias("a dropped key"), F.col("node").alias("a dropped text")).distinct()
-    rest = documents.join(dropped, (F.col(key) == F.col("a dropped key")) & (digest(text) == F.col("a dropped text")), "left_anti")
-    return rest.where(F.col(key).isNotNull()).dropDuplicates([key, text]).union(rest.where(F.col(key).isNull()))
+    # One shuffle by key and digest serves both steps; null and empty texts, which have no digest, stay apart.
+    same = F.coalesce(digest(text), F.when(F.col(text).isNull(), F.lit(b"null")).otherwise(F.lit(b"")))
+    marked = keyed.withColumn("a text's digest", same)
+    rest = marked.join(dropped, (F.col(key) == F.col("a dropped key")) & (F.col("a text's digest") == F.col("a dropped text")), "left_anti")
+    return rest.dropDuplicates([key, "a text's digest"]).drop("a text's digest").union(documents.where(F.col(key).isNull()))

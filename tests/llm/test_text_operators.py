@@ -195,6 +195,22 @@ def test_different_texts_with_one_key_both_stay(spark):
     assert sorted((r.doc_id, r.text or "") for r in kept) == sorted([(1, a), (2, b), (3, c), (4, ""), (4, "")])
 
 
+def test_one_of_each_shuffles_whole_documents_once(spark):
+    text = " ".join(words(60, 5))
+    rows = [(1, text, "a"), (1, text, "a"), (2, text + " end", "b"), (3, None, "c"), (3, None, "c"), (3, "", "d"), (None, text, "e"), (None, text, "e")]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string, note string"), "doc_id", "text")
+    assert sorted(r.note for r in kept.collect()) == ["a", "c", "d", "e", "e"]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        again = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string, note string"), "doc_id", "text")
+        plan = again._jdf.queryExecution().explainString(again._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [part for part in plan.split("\n\n") if ") Exchange" in part.split("\n")[0]]
+    assert sum("note#" in part for part in exchanges) == 1
+
+
 def test_edited_copies_without_their_original_are_one_class(spark):
     draw, base, texts = random.Random(3), words(304, 7), []
     for i in range(1500):
